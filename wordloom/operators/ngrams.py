@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.sources.corpus import spread
 from wordloom.functions.text import (
     MAX_PHRASE_WORDS, clean_line, ngram_phrases, ngrams_of_length, split_lines, words,
 )
@@ -64,7 +65,7 @@ def ngram_counts(lines: DataFrame, line_col: str = "line", max_n: int = MAX_PHRA
 
 def text_lines(rows: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Cut a text column of whole documents into ``line`` rows; null text gives none."""
-    return rows.select(*keep, F.explode(split_lines(text_col)).alias("line"))
+    return spread(rows.select(*keep, text_col)).select(*keep, F.explode(split_lines(text_col)).alias("line"))
 
 
 def text_ngram_counts(rows: DataFrame, text_col: str = "text", max_n: int = MAX_PHRASE_WORDS) -> DataFrame:

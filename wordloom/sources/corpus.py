@@ -52,6 +52,20 @@ def distinct_lines(corpus_lines: DataFrame) -> DataFrame:
     return distinct_by_key(corpus_lines, "line_id")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields too few partitions.
+
+    A large file with one row group is read by a single task; phrase expansion
+    multiplies each row by up to five per word, so that task would do all the
+    work.  Shuffling the text rows first is cheap next to the phrase shuffle.
+    Scans that already have enough partitions are left as they are.
+    """
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        return rows.repartition(parallelism)
+    return rows
+
+
 def physical_lines(rows: DataFrame, text_col: str = "text",
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per physical line of each text: ``keep`` columns, ``piece`` and ``line``.
@@ -59,7 +73,8 @@ def physical_lines(rows: DataFrame, text_col: str = "text",
     A text with k line breaks gives k + 1 lines, empty ones included; a null
     text gives none.  ``piece`` is the 0-based position within the text.
     """
-    exploded = rows.select(*keep, F.posexplode(split_lines(text_col)).alias("piece", "line"))
+    exploded = spread(rows.select(*keep, text_col)).select(
+        *keep, F.posexplode(split_lines(text_col)).alias("piece", "line"))
     return exploded.withColumn("piece", F.col("piece").cast("bigint"))
 
 
