@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import clean_line, raw_tokens, words
+from wordloom.functions.time import utc_instant
 from wordloom.operators.ngrams import (
     count_phrases, ngram_counts, phrase_length, phrase_occurrences, positioned_phrases,
 )
@@ -27,8 +28,9 @@ def ingest_corpus_lines(spark: SparkSession, data_dir: str, table_dir: str | Non
     table_dir = table_dir or new_run_dir(spark, "corpus_lines_clean")
     rows = corpus_rows(spark, data_dir)
     write_version(rows.where(F.col("text").isNull()), f"{table_dir}/_quarantine")
-    write_version(rows.where(F.col("text").isNotNull()), table_dir,
-                  range_by=["line_id"], sort_by=["line_id"])
+    clean = rows.where(F.col("text").isNotNull()).withColumns(
+        {c: utc_instant(c) for c in ("written_at", "loaded_at")})
+    write_version(clean, table_dir, range_by=["line_id"], sort_by=["line_id"])
     return read_current(spark, table_dir)
 
 
