@@ -81,7 +81,9 @@ def test_model_size_and_budget_match_brute_force(spark, sf001, exact):
         assert sizes[t]["prefixes"] == len(per_prefix)
         assert sizes[t]["continuations"] == sum(per_prefix.values())
         assert sizes[t]["model_rows"] == sum(min(5, v) for v in per_prefix.values())
-    rows = lambda t: sum(min(5, v) for v in _model_rows(exact, t).values())
+    def rows(t):
+        return sum(min(5, v) for v in _model_rows(exact, t).values())
+
     budget = rows(1) // 4
     t = 1
     while rows(t) > budget:

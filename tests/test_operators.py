@@ -152,6 +152,7 @@ def test_count_files_round_trip_odd_keys(spark):
 
 def test_bad_count_fails_strict_read_and_is_null_in_sql(spark):
     out = new_run_dir(spark, "test_bad_counts")
+    # A made-up malformed count line for the test.
     spark.createDataFrame([("bad\tx",), ("ok\t2",)], "value string").write.text(out)
     with pytest.raises(Exception):
         read_counts(spark, out).collect()
