@@ -20,30 +20,28 @@ def distinct_by_key(rows: DataFrame, key: str = "line_id",
     A plain ``dropDuplicates`` shuffles every row, text included.  When the
     rows come straight from a file scan, only the keys are shuffled instead:
     the repeated keys are found with a key-only aggregate, each is assigned the
-    copy at the smallest (file, row index), and that small table is broadcast
+    copy with the smallest hash of (file, row index), and that small table is broadcast
     to a second scan that drops the other copies in place.  The broadcast is
     used only after counting the repeated keys; past the limit, or when the
     rows have no file position, the rows are de-duplicated by a shuffle.
     """
     try:
-        positioned = rows.withColumn("_file", F.col("_metadata.file_path")) \
-                         .withColumn("_row", F.col("_metadata.row_index"))
+        # One 64-bit id per physical row copy, from its file and row index; a
+        # single long keeps the key aggregate a hash aggregate.
+        positioned = rows.withColumn("_copy", F.xxhash64(F.col("_metadata.file_path"),
+                                                         F.col("_metadata.row_index")))
     except AnalysisException:
         return rows.dropDuplicates([key])
     repeats = (positioned.groupBy(key)
-               .agg(F.count(F.lit(1)).alias("_copies"),
-                    F.min(F.struct("_file", "_row")).alias("_keep"))
+               .agg(F.count(F.lit(1)).alias("_copies"), F.min("_copy").alias("_keep"))
                .where(F.col("_copies") > 1)
-               .select(F.col(key).alias("_rkey"),
-                       F.col("_keep._file").alias("_kfile"),
-                       F.col("_keep._row").alias("_krow")))
+               .select(F.col(key).alias("_rkey"), "_keep"))
     repeats = repeats.cache()
     if repeats.count() > max_broadcast_repeats:
         repeats.unpersist()
         return rows.dropDuplicates([key])
     joined = positioned.join(F.broadcast(repeats), positioned[key] == repeats["_rkey"], "left")
-    kept = joined.where(F.col("_rkey").isNull()
-                        | ((F.col("_file") == F.col("_kfile")) & (F.col("_row") == F.col("_krow"))))
+    kept = joined.where(F.col("_rkey").isNull() | (F.col("_copy") == F.col("_keep")))
     return kept.select(*rows.columns)
 
 
