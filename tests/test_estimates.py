@@ -7,12 +7,12 @@ import pytest
 
 from tests.compare import duck
 from wordloom.plans import approx_jobs, corpus_jobs, lookup_jobs, model_jobs, record_jobs
-from wordloom.plans.reference_sql import reference_sql
+from wordloom.plans.expected_sql import expected_sql
 
 
 @pytest.fixture(scope="module")
 def exact(sf001):
-    rows = duck(sf001).execute(reference_sql()["count_ngrams_job"]).fetchall()
+    rows = duck(sf001).execute(expected_sql()["count_ngrams_job"]).fetchall()
     return dict(rows)
 
 
@@ -135,7 +135,7 @@ def test_session_next_word_hits_match_brute_force(spark, sf001):
                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS clean
         FROM lookup_requests WHERE term IS NOT NULL""").fetchall()
     model = {}
-    for r in duck(sf001).execute(reference_sql()["build_model_job"]).fetchall():
+    for r in duck(sf001).execute(expected_sql()["build_model_job"]).fetchall():
         model.setdefault(r[0], []).append((-r[3], r[1]))
     ranks = {p: {w: i + 1 for i, (_, w) in enumerate(sorted(ws))} for p, ws in model.items()}
     by_session = defaultdict(list)
@@ -156,7 +156,7 @@ def test_session_next_word_hits_match_brute_force(spark, sf001):
 def test_validation_rejects_exactly_the_invalid_records(spark, sf001):
     con = duck(sf001)
     valid = {r[0] for r in con.execute(
-        "WITH " + reference_sql()["export_counts_roundtrip"].split("WITH ", 1)[1].split("rec AS")[0].rstrip().rstrip(",")
+        "WITH " + expected_sql()["export_counts_roundtrip"].split("WITH ", 1)[1].split("rec AS")[0].rstrip().rstrip(",")
         + " SELECT record_id FROM valid").fetchall()}
     all_ids = {r[0] for r in con.execute("SELECT record_id FROM count_records").fetchall()}
     rejected = record_jobs.validate_count_records(spark, sf001).collect()

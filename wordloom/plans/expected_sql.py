@@ -7,6 +7,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent / "sql"
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> SQL text, from the ``sql`` folder beside this module."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
