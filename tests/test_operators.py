@@ -180,3 +180,17 @@ def test_counts_do_not_depend_on_partitioning(spark):
 def test_model_plan_stays_in_the_jvm(spark):
     plan = lm.language_model(f2_counts(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_read_lines_ends_lines_at_lf_crlf_and_cr(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("lines")
+    (folder / "part.txt").write_bytes(b"one two\r\nthree\rfour\nfive")
+    from wordloom.sources.text_files import read_lines
+
+    assert [r["line"] for r in read_lines(spark, str(folder)).collect()] == ["one two", "three", "four", "five"]
+
+
+def test_total_lines_counts_rows(spark):
+    from wordloom.operators.words import total_lines
+
+    assert total_lines(lines_df(spark, F1_LINES)).first()["total_lines"] == 5

@@ -18,6 +18,11 @@ def top_k(counts: DataFrame, k: int = 100, key: str = "phrase", count: str = "co
     return best.select(F.row_number().over(order).cast("bigint").alias("rank"), key, count)
 
 
+def top_phrases(counts: DataFrame, k: int = 100) -> DataFrame:
+    """``rank, phrase, count``: the k most frequent phrases of any length."""
+    return top_k(counts, k, "phrase", "count")
+
+
 def top_k_per_group(counts: DataFrame, group: list[str], k: int = 10, key: str = "phrase",
                     count: str = "count") -> DataFrame:
     """``*group, rank, key, count``: the k highest counts within each group.

@@ -49,3 +49,8 @@ def input_words(lines: DataFrame, patterns: Sequence[str] = (), line_col: str =
     filtered = remove_patterns(lines, patterns, line_col, case_sensitive)
     return filtered.agg(F.coalesce(F.sum(F.size(raw_tokens(line_col))), F.lit(0))
                         .cast("bigint").alias("input_words"))
+
+
+def total_lines(rows: DataFrame) -> DataFrame:
+    """One row ``total_lines``: the number of rows of a table."""
+    return rows.agg(F.count(F.lit(1)).cast("bigint").alias("total_lines"))
