@@ -254,3 +254,24 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str,
         (F.col("words_before") + need).cast("bigint").alias("words"),
         (F.col("before") + need * F.col("c")).cast("bigint").alias("covered"),
         F.col("vocabulary").cast("bigint"))
+
+
+def phrase_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month of loading: phrase occurrences, phrases first seen, and the running total.
+
+    ``new_phrases`` counts distinct phrases whose first occurrence was loaded
+    that month; ``distinct_to_date`` is their running sum.  The curve shows how
+    fast the phrase table (and a stream's counting state) grows as lines keep
+    arriving.  Each line_id counts once.
+    """
+    lines = corpus_lines(spark, data_dir, keep=("loaded_at",))
+    occ = phrase_occurrences(lines, keep=("loaded_at",)).withColumn(
+        "month", F.trunc(F.to_date("loaded_at"), "month"))
+    per_month = occ.groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
+    first = occ.groupBy("phrase").agg(F.min("month").alias("month")) \
+        .groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("new_phrases"))
+    # One row per month: ordering them in one task is cheap.
+    to_date = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return per_month.join(first, "month", "left").select(
+        "month", "occurrences", F.coalesce("new_phrases", F.lit(0)).cast("bigint").alias("new_phrases"),
+        F.sum(F.coalesce("new_phrases", F.lit(0))).over(to_date).cast("bigint").alias("distinct_to_date"))
