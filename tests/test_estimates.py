@@ -182,3 +182,12 @@ def test_file_profile_adds_up(spark, sf001, exact):
     assert all(r["distinct_phrases"] <= r["phrases"] for r in rows)
     lines = duck(sf001).execute("SELECT count(DISTINCT line_id) FROM corpus_lines").fetchone()[0]
     assert sum(r["lines"] for r in rows) == lines
+
+
+def test_skip_job_stores_its_token_counter(spark, sf001):
+    from wordloom.session import new_run_dir
+
+    out = new_run_dir(spark, "test_skip_counter")
+    counts = corpus_jobs.word_count_skip_job(spark, sf001, out_dir=out).collect()
+    stored = spark.read.json(f"{out}/counters").first()["input_words"]
+    assert stored == sum(r["count"] for r in counts)
