@@ -51,15 +51,17 @@ def distinct_lines(corpus_lines: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan yields too few partitions.
+    """Round-robin the rows over the cluster when they come from fewer files than cores.
 
     A large file with one row group is read by a single task; phrase expansion
     multiplies each row by up to five per word, so that task would do all the
-    work.  Shuffling the text rows first is cheap next to the phrase shuffle.
-    Scans that already have enough partitions are left as they are.
+    work.  Fewer input files than cores means a small input, where shuffling
+    the text first is cheap next to the phrase shuffle.  Inputs of many files
+    are left as the scan splits them.  The decision uses the file listing only,
+    so nothing is executed to make it.
     """
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
+    if len(rows.inputFiles()) < parallelism:
         return rows.repartition(parallelism)
     return rows
 
