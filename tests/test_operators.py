@@ -177,9 +177,14 @@ def test_counts_do_not_depend_on_partitioning(spark):
     assert one == many
 
 
-def test_model_plan_stays_in_the_jvm(spark):
-    plan = lm.language_model(f2_counts(spark))._jdf.queryExecution().executedPlan().toString()
+def test_model_plan_stays_in_the_jvm_with_one_exchange(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = lm.language_model(f2_counts(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "Python" not in plan and "ArrowEval" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_read_lines_ends_lines_at_lf_crlf_and_cr(spark, tmp_path_factory):
