@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import clean_line, raw_tokens, words
 from wordloom.functions.time import utc_instant
 from wordloom.operators.ngrams import (
-    count_phrases, ngram_counts, phrase_length, phrase_occurrences, positioned_phrases,
+    count_phrases, phrase_length, phrase_occurrences, positioned_phrases,
 )
-from wordloom.operators.topk import top_k, top_k_per_group
+from wordloom.operators.topk import top_k_per_group
 from wordloom.operators.words import input_words as count_input_words
 from wordloom.operators.words import remove_patterns, word_count, word_count_filtered
 from wordloom.plans.common import corpus_counts, corpus_lines, corpus_lines_of, corpus_rows
