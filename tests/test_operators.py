@@ -199,3 +199,17 @@ def test_total_lines_counts_rows(spark):
     from wordloom.operators.words import total_lines
 
     assert total_lines(lines_df(spark, F1_LINES)).first()["total_lines"] == 5
+
+
+def test_next_row_matches_a_window_even_for_one_huge_group(spark):
+    from pyspark.sql import Window
+
+    from wordloom.operators.sequence import with_next_row
+
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 7).alias("g"),
+        ((F.col("id") * 7919) % 3001).alias("t"), F.col("id").alias("v"))
+    got = sorted(map(tuple, with_next_row(rows, "g", ["t", "v"], ["v"], F.floor(F.col("t") / 97)).collect()))
+    lead = F.lead("v").over(Window.partitionBy("g").orderBy("t", "v"))
+    want = sorted(map(tuple, rows.select("*", lead.alias("next_v")).collect()))
+    assert got == want
