@@ -19,11 +19,11 @@ def distinct_by_key(rows: DataFrame, key: str = "line_id",
 
     A plain ``dropDuplicates`` shuffles every row, text included.  When the
     rows come straight from a file scan, only the keys are shuffled instead:
-    the repeated keys are found with a key-only aggregate, each is assigned the
-    copy with the smallest hash of (file, row index), and that small table is broadcast
-    to a second scan that drops the other copies in place.  The broadcast is
-    used only after counting the repeated keys; past the limit, or when the
-    rows have no file position, the rows are de-duplicated by a shuffle.
+    the repeated keys are found with a key-only aggregate, each keeps the copy
+    with the smallest hash of (file, row index), and that small table is
+    broadcast to a second scan that drops the other copies in place.  The
+    broadcast is used only after counting the repeated keys; past the limit, or
+    when the rows have no file position, they are de-duplicated by a shuffle.
     """
     try:
         # One 64-bit id per physical row copy, from its file and row index; a
