@@ -60,11 +60,11 @@ def ngrams_of_length(clean: Column | str, n: int) -> Column:
     return F.regexp_extract_all(_col(clean), F.lit(_ngram_regex(n)), 1)
 
 
-def ngram_phrases(clean: Column | str, max_n: int = MAX_PHRASE_WORDS) -> Column:
-    """Array of every phrase of 1 to ``max_n`` consecutive words of a cleaned line."""
-    if max_n < 1:
-        raise ValueError("max_n must be at least 1")
-    return F.concat(*[ngrams_of_length(clean, n) for n in range(1, max_n + 1)])
+def ngram_phrases(clean: Column | str, max_n: int = MAX_PHRASE_WORDS, min_n: int = 1) -> Column:
+    """Array of every phrase of ``min_n`` to ``max_n`` consecutive words of a cleaned line."""
+    if not 1 <= min_n <= max_n:
+        raise ValueError("need 1 <= min_n <= max_n")
+    return F.concat(*[ngrams_of_length(clean, n) for n in range(min_n, max_n + 1)])
 
 
 def words(clean: Column | str) -> Column:

@@ -24,13 +24,15 @@ def normalize_lines(lines: DataFrame, line_col: str = "line", lower_first: bool
 
 def phrase_occurrences(lines: DataFrame, line_col: str = "line", max_n: int = MAX_PHRASE_WORDS,
                        lower_first: bool = False, keep_empty: bool = False,
-                       keep: tuple[str, ...] = ()) -> DataFrame:
-    """One ``phrase`` row per occurrence of every 1- to ``max_n``-word phrase of each line.
+                       keep: tuple[str, ...] = (), min_n: int = 1) -> DataFrame:
+    """One ``phrase`` row per occurrence of every ``min_n``- to ``max_n``-word phrase of each line.
 
-    ``keep_empty`` adds one empty phrase for every line without letters.
+    ``keep_empty`` adds one empty phrase for every line without letters.  Jobs
+    that only need continuations (two or more words) pass ``min_n=2`` and skip
+    generating the single words, a fifth of all occurrences.
     """
     clean = clean_line(line_col, lower_first)
-    phrases = ngram_phrases(F.col("_clean"), max_n)
+    phrases = ngram_phrases(F.col("_clean"), max_n, min_n)
     if keep_empty:
         phrases = F.when(F.col("_clean") == "", F.array(F.lit(""))).otherwise(phrases)
     return (lines.select(*keep, clean.alias("_clean"))
@@ -58,9 +60,10 @@ def count_phrases(occurrences: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
 
 
 def ngram_counts(lines: DataFrame, line_col: str = "line", max_n: int = MAX_PHRASE_WORDS,
-                 lower_first: bool = False, keep_empty: bool = False) -> DataFrame:
+                 lower_first: bool = False, keep_empty: bool = False, min_n: int = 1) -> DataFrame:
     """``phrase, count`` over all lines; all phrase lengths share one table."""
-    return count_phrases(phrase_occurrences(lines, line_col, max_n, lower_first, keep_empty))
+    return count_phrases(phrase_occurrences(lines, line_col, max_n, lower_first, keep_empty,
+                                            min_n=min_n))
 
 
 def text_lines(rows: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -68,9 +71,10 @@ def text_lines(rows: DataFrame, text_col: str = "text", keep: tuple[str, ...] =
     return spread(rows.select(*keep, text_col)).select(*keep, F.explode(split_lines(text_col)).alias("line"))
 
 
-def text_ngram_counts(rows: DataFrame, text_col: str = "text", max_n: int = MAX_PHRASE_WORDS) -> DataFrame:
+def text_ngram_counts(rows: DataFrame, text_col: str = "text", max_n: int = MAX_PHRASE_WORDS,
+                      min_n: int = 1) -> DataFrame:
     """Phrase counts of a column of multi-line texts, each text cut into its lines first."""
-    return ngram_counts(text_lines(rows, text_col), "line", max_n)
+    return ngram_counts(text_lines(rows, text_col), "line", max_n, min_n=min_n)
 
 
 def line_word_counts(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -40,7 +40,7 @@ def approx_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fanout_quantiles(spark: SparkSession, data_dir: str,
                             quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """``prefix_words, q, value``: approximate quantiles of continuations per prefix."""
-    cont = continuations(prune_counts(corpus_counts(spark, data_dir)))
+    cont = continuations(prune_counts(corpus_counts(spark, data_dir, min_n=2)))
     fanout = cont.groupBy("prefix").agg(F.count(F.lit(1)).alias("f"))
     qs = F.array(*[F.lit(q) for q in quantiles])
     per_len = fanout.groupBy(prefix_words().alias("prefix_words")).agg(

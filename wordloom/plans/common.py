@@ -28,10 +28,10 @@ def corpus_lines(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("l
 
 
 def corpus_counts(spark: SparkSession, data_dir: str, lower_first: bool = False,
-                  keep_empty: bool = False) -> DataFrame:
-    """``phrase, count`` of the corpus."""
+                  keep_empty: bool = False, min_n: int = 1) -> DataFrame:
+    """``phrase, count`` of the corpus; ``min_n=2`` gives the continuation counts only."""
     return ngram_counts(corpus_lines(spark, data_dir, keep=()), "line",
-                        lower_first=lower_first, keep_empty=keep_empty)
+                        lower_first=lower_first, keep_empty=keep_empty, min_n=min_n)
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
