@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import clean_line, raw_tokens, words
@@ -135,8 +135,6 @@ def word_count_skip_job(spark: SparkSession, data_dir: str, set_name: str = "pun
     The counter is taken with an observation on the same pass that writes the
     counts and is stored next to them as ``input_words``.
     """
-    from pyspark.sql import Observation
-
     out_dir = out_dir or new_run_dir(spark, "word_counts_skip")
     patterns = _patterns(spark, data_dir, set_name)
     counts = word_count_filtered(_texts(spark, data_dir), patterns, "line", case_sensitive=False)
