@@ -213,3 +213,36 @@ def test_next_row_matches_a_window_even_for_one_huge_group(spark):
     lead = F.lead("v").over(Window.partitionBy("g").orderBy("t", "v"))
     want = sorted(map(tuple, rows.select("*", lead.alias("next_v")).collect()))
     assert got == want
+
+
+def test_continuation_counts_skip_single_words_only(spark):
+    df = lines_df(spark, F1_LINES)
+    full = {p: c for p, c in as_dict(ngram_counts(df), "phrase").items() if " " in p}
+    assert as_dict(ngram_counts(df, min_n=2), "phrase") == full
+    with pytest.raises(ValueError):
+        ngram_counts(df, min_n=6)
+
+
+def _repeated_rows(spark):
+    out = new_run_dir(spark, "test_repeats")
+    rows = [(i % 40, f"text {i % 40}") for i in range(100)]
+    spark.createDataFrame(rows, "line_id bigint, text string").repartition(3).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def test_distinct_by_key_broadcast_and_shuffle_paths_agree(spark):
+    rows = _repeated_rows(spark)
+    broadcast = sorted(map(tuple, distinct_by_key(rows, "line_id").collect()))
+    shuffled = sorted(map(tuple, distinct_by_key(rows, "line_id", max_broadcast_repeats=0).collect()))
+    assert broadcast == shuffled == sorted({(i, f"text {i}") for i in range(40)})
+
+
+def test_new_lines_skip_counted_ids_on_both_paths(spark):
+    from wordloom.plans.model_jobs import count_new_lines
+
+    rows = _repeated_rows(spark)
+    counted = spark.createDataFrame([(i,) for i in range(0, 40, 2)], "line_id bigint")
+    for limit in (5_000_000, 0):
+        counts, ids = count_new_lines(rows, counted, max_broadcast_new_ids=limit)
+        assert sorted(r["line_id"] for r in ids.collect()) == list(range(1, 40, 2))
+        assert as_dict(counts, "phrase")["text"] == 20
