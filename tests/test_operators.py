@@ -177,14 +177,17 @@ def test_counts_do_not_depend_on_partitioning(spark):
     assert one == many
 
 
-def test_model_plan_stays_in_the_jvm_with_one_exchange(spark):
+def test_model_plan_stays_in_the_jvm_and_reduces_before_shuffling(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = lm.language_model(f2_counts(spark))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Both exchanges on the prefix carry reduced rows: partial sums and per-partition top n.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "WindowGroupLimit" in plan and "Partial" in plan and "partial_sum" in plan
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 2
 
 
 def test_read_lines_ends_lines_at_lf_crlf_and_cr(spark, tmp_path_factory):

@@ -2,8 +2,10 @@
 
 Order matters: phrases are pruned first, the probability denominator is the
 sum over the prefix's surviving continuations, and only then are the top n
-kept.  The two windows of :func:`language_model` share one exchange on the
-prefix and run over pruned data, which is far smaller than the phrase counts.
+kept.  The denominator is a grouped sum with map-side partial sums and the cut
+is a rank filter that Spark applies per partition before the shuffle, so a
+prefix with very many continuations ships one partial sum and n candidates
+per partition instead of all its rows.
 """
 
 from __future__ import annotations
@@ -28,18 +30,25 @@ def continuations(pruned: DataFrame) -> DataFrame:
                          last_word("phrase").alias("word"), "count")
 
 
-def _by_prefix() -> Window:
-    return Window.partitionBy("prefix")
-
-
 def _ranked() -> Window:
     return Window.partitionBy("prefix").orderBy(F.col("count").desc(), F.col("word").asc())
 
 
+def prefix_totals(cont: DataFrame) -> DataFrame:
+    """``prefix, total, continuations``: the sum and number of each prefix's continuations."""
+    return cont.groupBy("prefix").agg(F.sum("count").alias("total"),
+                                      F.count(F.lit(1)).alias("continuations"))
+
+
 def next_word_probabilities(cont: DataFrame) -> DataFrame:
-    """Adds ``probability``: count over the sum of the prefix's continuations."""
-    total = F.sum("count").over(_by_prefix())
-    return cont.withColumn("probability", F.col("count") / total)
+    """Adds ``probability``: count over the sum of the prefix's continuations.
+
+    The sums are joined back on the prefix; adaptive execution splits the
+    partition of a prefix with very many continuations.
+    """
+    totals = prefix_totals(cont).select("prefix", "total")
+    return (cont.join(totals, "prefix")
+            .select(*cont.columns, (F.col("count") / F.col("total")).alias("probability")))
 
 
 def top_next_words(cont: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -59,11 +68,11 @@ def language_model(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     if n <= 0:
         raise ValueError("n must be positive")
     cont = continuations(prune_counts(counts, threshold))
-    ranked = cont.withColumn("rank", F.row_number().over(_ranked()).cast("bigint"))
-    with_total = ranked.withColumn("probability",
-                                   F.col("count") / F.sum("count").over(_by_prefix()))
-    return (with_total.where(F.col("rank") <= n)
-            .select("prefix", "word", "count", "probability", "rank"))
+    top = top_next_words(cont, n)
+    totals = prefix_totals(cont).select("prefix", "total")
+    return (top.join(totals, "prefix")
+            .select("prefix", "word", "count", (F.col("count") / F.col("total")).alias("probability"),
+                    "rank"))
 
 
 def model_rows(model: DataFrame) -> DataFrame:
@@ -88,12 +97,9 @@ def prefix_profile(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD,
                    n: int = DEFAULT_TOP_N) -> DataFrame:
     """Per prefix: ``continuations, total, kept, kept_probability`` of the pruned model."""
     cont = continuations(prune_counts(counts, threshold))
-    ranked = cont.withColumn("_rank", F.row_number().over(_ranked()))
-    return (ranked.groupBy("prefix")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("continuations"),
-                 F.sum("count").cast("bigint").alias("total"),
-                 F.sum(F.when(F.col("_rank") <= n, F.col("count"))).alias("_top"))
-            .select("prefix", "continuations", "total",
+    top = top_next_words(cont, n).groupBy("prefix").agg(F.sum("count").alias("_top"))
+    return (prefix_totals(cont).join(top, "prefix")
+            .select("prefix", F.col("continuations").cast("bigint"), F.col("total").cast("bigint"),
                     F.least(F.lit(n), F.col("continuations")).cast("bigint").alias("kept"),
                     (F.col("_top") / F.col("total")).alias("kept_probability")))
 
