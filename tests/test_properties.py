@@ -51,3 +51,32 @@ def test_occurrences_per_line_follow_the_length_law(spark, values):
     total = sum(python_phrase_counts(values).values())
     lengths = [len(re.sub(r"[^a-zA-Z]+", " ", x).split()) for x in lines]
     assert total == sum(sum(max(0, n_words - n + 1) for n in range(1, 6)) for n_words in lengths)
+
+
+words = st.sampled_from(["a", "b", "ab", "the", "of", "z"])
+phrases = st.lists(words, min_size=1, max_size=4).map(" ".join)
+count_tables = st.dictionaries(phrases, st.integers(min_value=-3, max_value=9), min_size=1, max_size=25)
+
+
+def python_model(counts, threshold, n):
+    groups = {}
+    for phrase, c in counts.items():
+        if c > threshold and " " in phrase:
+            prefix, word = phrase.rsplit(" ", 1)
+            groups.setdefault(prefix, []).append((word, c))
+    rows = set()
+    for prefix, conts in groups.items():
+        total = sum(c for _, c in conts)
+        for rank, (word, c) in enumerate(sorted(conts, key=lambda wc: (-wc[1], wc[0]))[:n], start=1):
+            rows.add((prefix, word, c, c / total, rank))
+    return rows
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(counts=count_tables, threshold=st.integers(min_value=0, max_value=3), n=st.integers(min_value=1, max_value=3))
+def test_model_matches_python(spark, counts, threshold, n):
+    from wordloom.operators.model import language_model
+
+    df = spark.createDataFrame(list(counts.items()), "phrase string, count bigint")
+    got = {tuple(r) for r in language_model(df, threshold, n).collect()}
+    assert got == python_model(counts, threshold, n)
