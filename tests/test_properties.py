@@ -80,3 +80,38 @@ def test_model_matches_python(spark, counts, threshold, n):
     df = spark.createDataFrame(list(counts.items()), "phrase string, count bigint")
     got = {tuple(r) for r in language_model(df, threshold, n).collect()}
     assert got == python_model(counts, threshold, n)
+
+
+# Made-up export records mixing valid and malformed shapes.
+record_text = st.text(alphabet="ab \t-+0129\"A", max_size=14)
+
+
+def python_valid(record):
+    if record.count("\t") != 1:
+        return False
+    phrase, count = record.split("\t")
+    if not re.fullmatch(r"-?[0-9]+", count) or not -2**63 <= int(count) < 2**63:
+        return False
+    return phrase == "" or re.fullmatch(r"[^ \t]+( [^ \t]+)*", phrase) is not None
+
+
+def python_lenient(record):
+    if "\t" not in record:
+        return record, None
+    phrase, rest = record.split("\t", 1)
+    field = rest.split("\t", 1)[0]
+    ok = re.fullmatch(r"[+-]?[0-9]+", field) and -2**63 <= int(field) < 2**63
+    return phrase, int(field) if ok else None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=st.lists(record_text, min_size=1, max_size=30))
+def test_record_rules_match_python(spark, records):
+    from wordloom.sources.count_records import lenient_typed_records, rejected_records
+
+    df = spark.createDataFrame([(i, "s", r) for i, r in enumerate(records)],
+                               "record_id bigint, shard string, record string")
+    rejected = {r["record_id"] for r in rejected_records(df).collect()}
+    assert rejected == {i for i, r in enumerate(records) if not python_valid(r)}
+    lenient = {r["record_id"]: (r["phrase"], r["count"]) for r in lenient_typed_records(df).collect()}
+    assert lenient == {i: python_lenient(r) for i, r in enumerate(records)}
