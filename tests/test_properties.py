@@ -115,3 +115,19 @@ def test_record_rules_match_python(spark, records):
     assert rejected == {i for i, r in enumerate(records) if not python_valid(r)}
     lenient = {r["record_id"]: (r["phrase"], r["count"]) for r in lenient_typed_records(df).collect()}
     assert lenient == {i: python_lenient(r) for i, r in enumerate(records)}
+
+
+TERM_TRIM = " \t\n\r\x00\x0b"
+ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(terms=st.lists(st.one_of(st.none(), st.text(alphabet="Th is\t\n\r\x00\x0b\xa0İ!", max_size=10)),
+                      min_size=1, max_size=20))
+def test_lookup_keys_match_python(spark, terms):
+    from wordloom.functions.text import clean_term
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(terms)], "id int, term string")
+    got = {r["id"]: r["key"] for r in df.select("id", clean_term("term").alias("key")).collect()}
+    assert got == {i: None if t is None else t.strip(TERM_TRIM).translate(ASCII_LOWER)
+                   for i, t in enumerate(terms)}
