@@ -15,6 +15,7 @@ from wordloom.operators.words import input_words as count_input_words
 from wordloom.operators.words import remove_patterns, word_count, word_count_filtered
 from wordloom.plans.common import corpus_counts, corpus_lines, corpus_lines_of, corpus_rows
 from wordloom.session import new_run_dir
+from wordloom.sources.corpus import spread
 from wordloom.sources.patterns import load_pattern_set
 from wordloom.sources.tables import read_current, read_table, write_version
 from wordloom.sources.text_files import read_counts, register_counts, write_counts
@@ -55,9 +56,15 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("line_id", raw_tokens("text").alias("tokens"))
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus_rows(spark, data_dir).where(F.col("text").isNotNull()) \
+def _texts(spark: SparkSession, data_dir: str, spread_rows: bool = False) -> DataFrame:
+    """Each distinct non-null text as ``line_id, line``.
+
+    Pattern removal runs one regex pass per pattern over every text, so those
+    jobs spread a few-file input over the cluster first.
+    """
+    rows = corpus_rows(spark, data_dir).where(F.col("text").isNotNull()) \
         .select("line_id", F.col("text").alias("line"))
+    return spread(rows) if spread_rows else rows
 
 
 def _patterns(spark: SparkSession, data_dir: str, set_name: str) -> list[str]:
@@ -66,7 +73,7 @@ def _patterns(spark: SparkSession, data_dir: str, set_name: str) -> list[str]:
 
 def remove_patterns_lines(spark: SparkSession, data_dir: str, set_name: str = "mixed") -> DataFrame:
     """``line_id, line``: each text case-folded with every match of a pattern set deleted."""
-    return remove_patterns(_texts(spark, data_dir), _patterns(spark, data_dir, set_name),
+    return remove_patterns(_texts(spark, data_dir, spread_rows=True), _patterns(spark, data_dir, set_name),
                            "line", case_sensitive=False)
 
 
@@ -137,7 +144,8 @@ def word_count_skip_job(spark: SparkSession, data_dir: str, set_name: str = "pun
     """
     out_dir = out_dir or new_run_dir(spark, "word_counts_skip")
     patterns = _patterns(spark, data_dir, set_name)
-    counts = word_count_filtered(_texts(spark, data_dir), patterns, "line", case_sensitive=False)
+    counts = word_count_filtered(_texts(spark, data_dir, spread_rows=True), patterns, "line",
+                                 case_sensitive=False)
     seen = Observation("input_words")
     observed = counts.observe(seen, F.coalesce(F.sum("count"), F.lit(0)).alias("input_words"))
     write_counts(observed, f"{out_dir}/counts", key="word")
@@ -149,14 +157,14 @@ def word_count_skip_job(spark: SparkSession, data_dir: str, set_name: str = "pun
 
 def word_count_case_sensitive_skip(spark: SparkSession, data_dir: str, set_name: str = "mixed") -> DataFrame:
     """Raw token counts, case kept, after deleting a pattern set."""
-    return word_count_filtered(_texts(spark, data_dir), _patterns(spark, data_dir, set_name),
-                               "line", case_sensitive=True)
+    return word_count_filtered(_texts(spark, data_dir, spread_rows=True),
+                               _patterns(spark, data_dir, set_name), "line", case_sensitive=True)
 
 
 def input_words(spark: SparkSession, data_dir: str, set_name: str = "punctuation") -> DataFrame:
     """One row: tokens left after case folding and deleting a pattern set."""
-    return count_input_words(_texts(spark, data_dir), _patterns(spark, data_dir, set_name),
-                             "line", case_sensitive=False)
+    return count_input_words(_texts(spark, data_dir, spread_rows=True),
+                             _patterns(spark, data_dir, set_name), "line", case_sensitive=False)
 
 
 def top_phrases_per_length(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
