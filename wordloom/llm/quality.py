@@ -34,6 +34,16 @@ SYMBOLS = r"[#*$%&|<>]"
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
+def _once(value: Column) -> Column:
+    """``value``, computed once per row.
+
+    The planner moves filters below the columns they use by computing those again;
+    inside a lambda that would be once per element.  It leaves columns alone that
+    are not deterministic, as the (always true) condition is.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, value)
+
+
 def words_of(text: Column) -> Column:
     """Words between ASCII white space; null text has none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), _SPACE), lambda w: w != "")
@@ -110,13 +120,13 @@ def judge(df: DataFrame, text: str = "text", source: str = "source", min_words:
     whole, words = F.col(text), F.col("_words")
     lines = F.filter(F.split(F.coalesce(whole, F.lit("")), "\n"),
                      lambda x: F.regexp_replace(x, _SPACE, "") != "")
-    measured = df.withColumn("_words", words_of(whole)).select(
+    measured = df.withColumn("_words", _once(words_of(whole))).select(
         *df.columns,
         F.size(words).cast("bigint").alias("n_words"),
         F.length(F.regexp_replace(F.coalesce(whole, F.lit("")), _SPACE, "")).cast("bigint").alias("word_chars"),
         F.coalesce(F.regexp_count(whole, F.lit(SYMBOLS)), F.lit(0)).cast("bigint").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
-        repeated_words(words).cast("bigint").alias("n_repeat_words"))
+        _once(repeated_words(words)).cast("bigint").alias("n_repeat_words"))
     joined = measured.join(shared, F.col(source).eqNullSafe(F.col("_source")), "left")
     cleaned = F.when(F.col("_keys").isNull(), whole).otherwise(F.array_join(F.filter(
         F.split(whole, "\n"), lambda x: ~F.coalesce(F.array_contains("_keys", line_key(x)), F.lit(False))), "\n"))
