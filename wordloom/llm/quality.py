@@ -5,8 +5,8 @@ Each line's distinct documents are counted per source; lines above the limits
 are removed, and a document that keeps little of its text is rejected.
 
 Copies of one text must not make its own lines look shared.  Documents are
-therefore told apart by their longest line: near copies usually have it in
-common and count once.
+therefore told apart by the longest of their other lines: near copies usually have
+it in common and count once.
 """
 
 from __future__ import annotations
@@ -89,12 +89,14 @@ def shared_lines(df: DataFrame, text: str = "text", source: str = "source",
     """
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.struct(
         F.length(x).alias("length"), line_key(x).alias("key")))
-    # The longest line is found before the lines become rows, once per document.
+    # The two longest lines are found before the lines become rows, once per document.
     seen = df.select(F.col(source).alias("source"), lines.alias("lines")).select(
-        "source", F.array_max("lines")["key"].alias("document"),
+        "source", "lines", F.array_max("lines")["key"].alias("longest")).select(
+        "source", "longest", F.array_max(F.filter("lines", lambda x: x["key"] != F.col("longest")))["key"].alias("next"),
         F.array_distinct("lines.key").alias("keys")).select(
-        "source", "document", F.explode_outer("keys").alias("key")).where(
-        F.col("key") != line_key(F.lit("")))
+        "source", "longest", "next", F.explode_outer("keys").alias("key")).where(
+        F.col("key") != line_key(F.lit(""))).select(
+        "source", "key", F.when(F.col("key") == F.col("longest"), F.col("next")).otherwise(F.col("longest")).alias("other"))
     counted = seen.distinct().groupBy("source", "key").agg(F.count("*").alias("documents"))
     sizes = df.groupBy(F.col(source).alias("_source")).agg(F.count("*").alias("size"))
     return counted.where(F.col("documents") > min_shared).join(

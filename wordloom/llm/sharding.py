@@ -33,7 +33,7 @@ def ring_points(spark: SparkSession, shards: int, virtual_nodes: int, bits: int)
     """``(cell, shard)`` of every virtual node, clockwise."""
     nodes = spark.range(shards * virtual_nodes).select(
         F.shiftrightunsigned(F.xxhash64(F.lit("shard"), "id"), 64 - bits).alias("cell"),
-        (F.col("id") % shards).alias("shard"))
+        F.floor(F.col("id") / virtual_nodes).alias("shard"))
     return sorted((row.cell, row.shard) for row in nodes.collect())
 
 
