@@ -11,13 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One TAB; before it an empty phrase or words without spaces joined by single
-# spaces; after it an optional minus sign and decimal digits.  \z, not $, so a
-# trailing line terminator does not pass.
-VALID_RECORD = r"^([^ \t]+( [^ \t]+)*)?\t-?[0-9]+\z"
-
 # Exactly one TAB and an optional minus sign and digits after it; the phrase is
-# not checked.  This is what the typed reader of the model build requires.
+# not checked.  This is what the typed reader of the model build requires.  \z, not
+# $, so a trailing line terminator does not pass.
 WELL_FORMED_COUNT = r"^[^\t]*\t-?[0-9]+\z"
 
 # The lenient count field: an optional sign and digits only.
@@ -58,9 +54,14 @@ def is_well_formed(record: Column | str) -> Column:
 
 
 def is_valid_record(record: Column | str) -> Column:
-    """True when the record can feed the model: well-formed and single-spaced."""
-    record = _col(record)
-    return record.rlike(VALID_RECORD) & _int64(record_count_field(record)).isNotNull()
+    """True when the record can feed the model: well-formed and single-spaced.
+
+    Plain string tests check the spaces: a pattern that repeats a group for each
+    word overflows the stack on phrases of some thousand words.
+    """
+    phrase = record_phrase(record)
+    return (is_well_formed(record) & ~phrase.startswith(" ") & ~phrase.endswith(" ")
+            & ~phrase.contains("  "))
 
 
 def lenient_count(record: Column | str) -> Column:
@@ -81,5 +82,4 @@ def rejection_reason(record: Column | str) -> Column:
             .when(~field.rlike(r"^-?[0-9]+\z"), F.lit("count not an integer"))
             .when(_int64(field).isNull(), F.lit("count out of 64-bit range"))
             .when(phrase.startswith(" ") | phrase.endswith(" "), F.lit("outer space in phrase"))
-            .when(phrase.contains("  "), F.lit("double space in phrase"))
-            .when(~phrase.rlike(r"^([^ \t]+( [^ \t]+)*)?\z"), F.lit("malformed phrase")))
+            .when(phrase.contains("  "), F.lit("double space in phrase")))

@@ -8,40 +8,26 @@ not by the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        local = batch["phrase"].value_counts()
-        summary = summary.add(local, fill_value=0).astype("int64")
-        if len(summary) > capacity:
-            # Subtract the (capacity + 1)-th largest counter from every counter
-            # and drop those that reach zero: each occurrence is undercounted
-            # at most once per decrement, so the error stays <= n / (capacity + 1).
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pd.DataFrame({"phrase": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-
-def frequent_phrases(occurrences: DataFrame, k: int = 100, capacity: int = 20_000) -> DataFrame:
+def frequent_phrases(occurrences: DataFrame, k: int = 100, tracked: int = 100_000) -> DataFrame:
     """``phrase, est_count`` of the k phrases with the highest estimated counts.
 
-    Each task folds its phrases into a Misra-Gries summary of ``capacity``
-    counters; summaries are added per phrase and the k best kept.  Every
-    estimate is at most N / (capacity + 1) below the exact count of the N
-    occurrences, and never above it.
+    One pass keeps a summary of ``tracked`` phrases per task.  Estimates are off by
+    a few parts in ``tracked`` of all occurrences.  Phrases too rare to stand out of
+    that error are not reported by the summary; if fewer than k remain, any others
+    fill the result, as their counts don't differ by more than the error.
     """
-    summaries = occurrences.select("phrase").mapInPandas(
-        lambda it: _misra_gries(it, capacity), "phrase string, count long")
-    merged = summaries.groupBy("phrase").agg(F.sum("count").alias("est_count"))
-    return merged.orderBy(F.col("est_count").desc(), F.col("phrase").asc()).limit(k) \
-        .select("phrase", F.col("est_count").cast("bigint"))
+    top = occurrences.agg(F.expr(f"approx_top_k(phrase, {int(k)}, {int(tracked)})").alias("top")).first()["top"]
+    found = [(row["item"], row["count"]) for row in top or []]
+    if len(found) < k:
+        known = [phrase for phrase, _ in found]
+        others = occurrences.where(~F.col("phrase").isin(known)) if known else occurrences
+        found += [(row["phrase"], 1) for row in others.select("phrase").distinct().limit(k - len(found)).collect()]
+    return occurrences.sparkSession.createDataFrame(found, "phrase string, est_count bigint")
 
 
 def count_min_sketch(occurrences: DataFrame, epsilon: float = 1e-4, delta: float = 0.01,

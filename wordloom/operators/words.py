@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import raw_tokens
 
+NESTED_PATTERNS = 50
+
 
 def remove_patterns(lines: DataFrame, patterns: Sequence[str], line_col: str = "line",
                     case_sensitive: bool = True) -> DataFrame:
@@ -16,12 +18,17 @@ def remove_patterns(lines: DataFrame, patterns: Sequence[str], line_col: str = "
 
     Without ``case_sensitive`` the line is lower-cased first (full Unicode
     mapping); the patterns are used as given.  Matches inside words are removed
-    too, and the empty pattern removes nothing.  The patterns are plan literals,
-    so each task compiles them once.
+    too, and the empty pattern removes nothing.  Up to ``NESTED_PATTERNS`` become one
+    nested expression, whose patterns each task compiles once; longer sets are
+    folded over an array, as an expression that deep overflows the stack.
     """
     line = F.col(line_col) if case_sensitive else F.lower(F.col(line_col))
-    for pattern in patterns:
-        if pattern:
+    patterns = [pattern for pattern in patterns if pattern]
+    if len(patterns) > NESTED_PATTERNS:
+        line = F.aggregate(F.array(*map(F.lit, patterns)), line,
+                           lambda text, pattern: F.regexp_replace(text, pattern, F.lit("")))
+    else:
+        for pattern in patterns:
             line = F.regexp_replace(line, pattern, "")
     return lines.withColumn(line_col, line)
 

@@ -20,7 +20,7 @@ def _occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_phrases(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """``phrase, est_count``: the k most frequent phrases from bounded per-task summaries."""
-    return frequent_phrases(_occurrences(spark, data_dir), k, capacity=20_000)
+    return frequent_phrases(_occurrences(spark, data_dir), k)
 
 
 def approx_distinct_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import clean_line, raw_tokens, words
 from wordloom.functions.time import utc_instant
 from wordloom.operators.ngrams import (
-    count_phrases, phrase_length, phrase_occurrences, positioned_phrases,
+    count_phrases, ngram_counts, phrase_length, phrase_occurrences, positioned_phrases,
 )
 from wordloom.operators.topk import top_k_per_group
 from wordloom.operators.words import input_words as count_input_words
 from wordloom.operators.words import remove_patterns, word_count, word_count_filtered
 from wordloom.plans.common import corpus_counts, corpus_lines, corpus_lines_of, corpus_rows
 from wordloom.session import new_run_dir
-from wordloom.sources.corpus import spread
 from wordloom.sources.patterns import load_pattern_set
 from wordloom.sources.tables import read_current, read_table, write_version
 from wordloom.sources.text_files import read_counts, register_counts, write_counts
@@ -56,15 +55,10 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("line_id", raw_tokens("text").alias("tokens"))
 
 
-def _texts(spark: SparkSession, data_dir: str, spread_rows: bool = False) -> DataFrame:
-    """Each distinct non-null text as ``line_id, line``.
-
-    Pattern removal runs one regex pass per pattern over every text, so those
-    jobs spread a few-file input over the cluster first.
-    """
-    rows = corpus_rows(spark, data_dir).where(F.col("text").isNotNull()) \
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct non-null text as ``line_id, line``."""
+    return corpus_rows(spark, data_dir).where(F.col("text").isNotNull()) \
         .select("line_id", F.col("text").alias("line"))
-    return spread(rows) if spread_rows else rows
 
 
 def _patterns(spark: SparkSession, data_dir: str, set_name: str) -> list[str]:
@@ -73,7 +67,7 @@ def _patterns(spark: SparkSession, data_dir: str, set_name: str) -> list[str]:
 
 def remove_patterns_lines(spark: SparkSession, data_dir: str, set_name: str = "mixed") -> DataFrame:
     """``line_id, line``: each text case-folded with every match of a pattern set deleted."""
-    return remove_patterns(_texts(spark, data_dir, spread_rows=True), _patterns(spark, data_dir, set_name),
+    return remove_patterns(_texts(spark, data_dir), _patterns(spark, data_dir, set_name),
                            "line", case_sensitive=False)
 
 
@@ -123,7 +117,7 @@ def top_phrases_report(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 def total_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: ``total_lines`` (distinct line_id) and ``physical_lines`` (after cutting)."""
     rows = corpus_rows(spark, data_dir)
-    breaks = F.size(F.split(F.col("text"), r"\r\n|\r|\n", -1))
+    breaks = F.when(F.col("text").isNotNull(), F.size(F.split(F.col("text"), r"\r\n|\r|\n", -1)))
     return rows.agg(F.count(F.lit(1)).cast("bigint").alias("total_lines"),
                     F.coalesce(F.sum(breaks), F.lit(0)).cast("bigint").alias("physical_lines"))
 
@@ -144,7 +138,7 @@ def word_count_skip_job(spark: SparkSession, data_dir: str, set_name: str = "pun
     """
     out_dir = out_dir or new_run_dir(spark, "word_counts_skip")
     patterns = _patterns(spark, data_dir, set_name)
-    counts = word_count_filtered(_texts(spark, data_dir, spread_rows=True), patterns, "line",
+    counts = word_count_filtered(_texts(spark, data_dir), patterns, "line",
                                  case_sensitive=False)
     seen = Observation("input_words")
     observed = counts.observe(seen, F.coalesce(F.sum("count"), F.lit(0)).alias("input_words"))
@@ -157,13 +151,13 @@ def word_count_skip_job(spark: SparkSession, data_dir: str, set_name: str = "pun
 
 def word_count_case_sensitive_skip(spark: SparkSession, data_dir: str, set_name: str = "mixed") -> DataFrame:
     """Raw token counts, case kept, after deleting a pattern set."""
-    return word_count_filtered(_texts(spark, data_dir, spread_rows=True),
+    return word_count_filtered(_texts(spark, data_dir),
                                _patterns(spark, data_dir, set_name), "line", case_sensitive=True)
 
 
 def input_words(spark: SparkSession, data_dir: str, set_name: str = "punctuation") -> DataFrame:
     """One row: tokens left after case folding and deleting a pattern set."""
-    return count_input_words(_texts(spark, data_dir, spread_rows=True),
+    return count_input_words(_texts(spark, data_dir),
                              _patterns(spark, data_dir, set_name), "line", case_sensitive=False)
 
 
@@ -180,12 +174,40 @@ def top_phrases_per_source(spark: SparkSession, data_dir: str, k: int = 10) -> D
     join is planned by size; the source name is trimmed and lower-cased.
     """
     files = read_table(spark, data_dir, "corpus_files").select(
-        "file_id", F.lower(F.trim(F.col("source"))).alias("source"))
+        "file_id", F.lower(F.regexp_replace("source", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")).alias("source"))
     lines = corpus_lines(spark, data_dir, keep=("file_id",)).join(files, "file_id", "left")
     counts = count_phrases(phrase_occurrences(lines, keep=("source",)), by=("source",))
     return top_k_per_group(counts, ["source"], k)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str, more_than: int = 2) -> DataFrame:
+    """``phrase, count, first_count, second_count, pmi`` of each two-word phrase seen ``more_than`` times.
+
+    ``pmi`` is the pointwise mutual information in bits: how much more often the
+    two words stand together than their own frequencies suggest.
+    """
+    counts = stored_counts(spark, data_dir)
+    words = counts.where(~F.col("phrase").contains(" "))
+    pairs = counts.where(F.col("phrase").contains(" "))
+    n_words, n_pairs = (part.agg(F.sum("count")).first()[0] for part in (words, pairs))
+    first = words.select(F.col("phrase").alias("first"), F.col("count").alias("first_count"))
+    second = words.select(F.col("phrase").alias("second"), F.col("count").alias("second_count"))
+    kept = pairs.where(F.col("count") > more_than).select(
+        "phrase", "count", F.substring_index("phrase", " ", 1).alias("first"),
+        F.substring_index("phrase", " ", -1).alias("second"))
+    chance = (F.col("first_count") / F.lit(n_words)) * (F.col("second_count") / F.lit(n_words))
+    return kept.join(first, "first").join(second, "second").select(
+        "phrase", "count", "first_count", "second_count",
+        F.log2(F.col("count") / F.lit(n_pairs) / chance).alias("pmi"))
+
+
+def stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of one- and two-word phrases, written to the work folder as several steps read them."""
+    path = f"{new_run_dir(spark, 'pair_counts')}/counts"
+    ngram_counts(corpus_lines(spark, data_dir, keep=()), "line", max_n=2).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ngram_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per phrase length: occurrences, distinct phrases, phrases above 2 and singletons."""
     counts = corpus_counts(spark, data_dir).withColumn("n", phrase_length())

@@ -50,22 +50,6 @@ def distinct_lines(corpus_lines: DataFrame) -> DataFrame:
     return distinct_by_key(corpus_lines, "line_id")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when they come from fewer files than cores.
-
-    A large file with one row group is read by a single task; phrase expansion
-    multiplies each row by up to five per word, so that task would do all the
-    work.  Fewer input files than cores means a small input, where shuffling
-    the text first is cheap next to the phrase shuffle.  Inputs of many files
-    are left as the scan splits them.  The decision uses the file listing only,
-    so nothing is executed to make it.
-    """
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < parallelism:
-        return rows.repartition(parallelism)
-    return rows
-
-
 def physical_lines(rows: DataFrame, text_col: str = "text",
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per physical line of each text: ``keep`` columns, ``piece`` and ``line``.
@@ -73,7 +57,7 @@ def physical_lines(rows: DataFrame, text_col: str = "text",
     A text with k line breaks gives k + 1 lines, empty ones included; a null
     text gives none.  ``piece`` is the 0-based position within the text.
     """
-    exploded = spread(rows.select(*keep, text_col)).select(
+    exploded = rows.select(
         *keep, F.posexplode(split_lines(text_col)).alias("piece", "line"))
     return exploded.withColumn("piece", F.col("piece").cast("bigint"))
 

@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A skip-pattern set becomes a literal of the query plan, so its size is bounded.
-MAX_PATTERNS_PER_SET = 10_000
-
 
 class InvalidPatternSet(ValueError):
-    """Raised when a job is given a skip-pattern set with a pattern that does not compile."""
+    """Raised when a job is given a skip-pattern set that is missing or has a pattern that does not compile."""
 
 
 def pattern_sets(skip_patterns: DataFrame) -> DataFrame:
@@ -53,11 +50,8 @@ def load_pattern_set(spark: SparkSession, skip_patterns: DataFrame, set_name: st
     """
     chosen = pattern_sets(skip_patterns.where(F.col("set_name") == set_name)).limit(2).collect()
     if not chosen:
-        return []
+        raise InvalidPatternSet(f"there is no set {set_name!r}")
     patterns = list(chosen[0]["patterns"])
-    if len(patterns) > MAX_PATTERNS_PER_SET:
-        raise InvalidPatternSet(f"set {set_name!r} holds {len(patterns)} patterns, "
-                                f"more than {MAX_PATTERNS_PER_SET}")
     bad = [p for p in patterns if not java_pattern_compiles(spark, p)]
     if bad:
         raise InvalidPatternSet(f"set {set_name!r} has patterns that do not compile: {bad}")
