@@ -77,7 +77,7 @@ def _logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def word_ratios(counts: DataFrame, corpus: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Words that either class has more often than chance, sorted, with their log-likelihood ratio.
+    """Words whose counts differ between the classes beyond chance, sorted, with their log-likelihood ratio.
 
     ``counts`` has word, toxic and ordinary (documents of each class), ``corpus``
     has word and documents.
@@ -90,7 +90,9 @@ def word_ratios(counts: DataFrame, corpus: DataFrame) -> tuple[np.ndarray, np.nd
     freed = 1 - (sums["kept_toxic"] / sums["toxic"] + sums["kept_ordinary"] / sums["ordinary"]) / 2
     total = corpus.agg(F.sum("documents")).first()[0]
     shared = freed * F.col("documents") / total
-    table = counts.where((kept["toxic"] > 0) | (kept["ordinary"] > 0)).join(corpus, "word").select("word", (
+    # Common words differ a little between any two samples; over a whole text that would add up.
+    telling = F.abs(F.col("toxic") - F.col("ordinary")) > DISCOUNT * F.sqrt(F.col("toxic") + F.col("ordinary"))
+    table = counts.where(telling).join(corpus, "word").select("word", (
         F.log(kept["toxic"] / sums["toxic"] + shared) - F.log(kept["ordinary"] / sums["ordinary"] + shared)
     ).alias("ratio")).toArrow()
     words = table["word"].to_numpy().view(np.uint64)
