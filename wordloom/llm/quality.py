@@ -5,8 +5,9 @@ Each line's distinct documents are counted per source; lines above the limits
 are removed, and a document that keeps little of its text is rejected.
 
 Copies of one text must not make its own lines look shared.  Documents are
-therefore told apart by the longest of their other lines: near copies usually have
-it in common and count once.
+therefore told apart by a line of their own, one that few others have in whole or
+in part.  Exact copies count once, and copies with some words changed have no such
+line, as most of each changed line still stands in the others.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ MIN_WORDS = 50
 #: Highest share (percent) of words inside three-word runs that occur again in the text.
 MAX_REPEATED = 50
 
-#: A line is shared when more than both this many documents and this part of its source have it.
-MIN_SHARED, MIN_SHARE = 20, 0.001
+#: A line is shared when more than this many distinct documents of its source have it.
+MIN_SHARED = 20
+
+#: Words in the parts by which a changed copy of a line is known.
+PART_WORDS = 8
 
 #: A document is depleted when less than this part of its words is left without shared lines.
 MIN_LEFT = 0.2
@@ -75,34 +79,57 @@ def repeated_words(words: Column) -> Column:
         F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(count(runs)))
 
 
-def line_key(line: Column) -> Column:
-    """Hash of a line in lower case, its numbers and white space made alike."""
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D0-9]+", " ")))
+def plain_line(line: Column) -> Column:
+    """A line in lower case, its numbers and white space made alike."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D0-9]+", " "))
+
+
+def text_key(text: Column, source: Column) -> Column:
+    """Hash of a whole text and its source."""
+    return F.xxhash64(source, text)
+
+
+def _line_table(df: DataFrame, text: str, source: str) -> DataFrame:
+    """``doc, lines``: every distinct text of a source with the key, length, words and parts of its lines."""
+    def parts(line: Column) -> Column:
+        pieces = [F.substring_index(F.substring_index(line, " ", PART_WORDS * i), " ", -PART_WORDS) for i in (1, 2, 3)]
+        return F.array(*(F.xxhash64(F.col(source), piece)
+                         for piece in (*pieces, F.substring_index(line, " ", -PART_WORDS))))
+
+    plain = F.transform(F.split(text, "\n"), lambda x: F.struct(
+        plain_line(x).alias("line"), F.size(words_of(x)).alias("words")))
+    lines = F.transform(F.filter(plain, lambda x: x["line"] != ""), lambda x: F.struct(
+        F.length(x["line"]).alias("length"), F.xxhash64(F.col(source), x["line"]).alias("key"), x["words"].alias("words"),
+        parts(x["line"]).alias("parts")))
+    return df.where(F.col(text).isNotNull()).select(
+        text_key(F.col(text), F.col(source)).alias("doc"), lines.alias("lines")).groupBy("doc").agg(
+        F.first("lines").alias("lines"))
 
 
 def shared_lines(df: DataFrame, text: str = "text", source: str = "source",
-                 min_shared: int = MIN_SHARED, min_share: float = MIN_SHARE) -> DataFrame:
-    """``source, keys``: per source, the keys of lines that too many distinct documents have.
+                 min_shared: int = MIN_SHARED) -> DataFrame:
+    """``doc, keys, words``: the lines of each text that too many distinct documents of its source have.
 
-    A source's list is bounded: no more than (lines per document) / ``min_share``
-    lines can each be in that share of its documents.
+    ``doc`` is the text's ``text_key``; texts without such a line have no row.
+    ``keys`` are hashes of source and plain line, ``words`` the number of words in
+    all those lines.
     """
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.struct(
-        F.length(x).alias("length"), line_key(x).alias("key")))
-    # The two longest lines are found before the lines become rows, once per document.
-    seen = df.select(F.col(source).alias("source"), lines.alias("lines")).select(
-        "source", "lines", F.array_max("lines")["key"].alias("longest")).select(
-        "source", "longest", F.array_max(F.filter("lines", lambda x: x["key"] != F.col("longest")))["key"].alias("next"),
-        F.array_distinct("lines.key").alias("keys")).select(
-        "source", "longest", "next", F.explode_outer("keys").alias("key")).where(
-        F.col("key") != line_key(F.lit(""))).select(
-        "source", "key", F.when(F.col("key") == F.col("longest"), F.col("next")).otherwise(F.col("longest")).alias("other"))
-    counted = seen.distinct().groupBy("source", "key").agg(F.count("*").alias("documents"))
-    sizes = df.groupBy(F.col(source).alias("_source")).agg(F.count("*").alias("size"))
-    return counted.where(F.col("documents") > min_shared).join(
-        sizes, F.col("source").eqNullSafe(F.col("_source"))).where(
-        F.col("documents") > min_share * F.col("size")).groupBy("source").agg(
-        F.collect_set("key").alias("keys"))
+    texts = stored(_line_table(df, text, source), "document_lines")
+    pieces = texts.select("doc", F.explode(F.array_distinct(F.concat(
+        F.col("lines.key"), F.flatten("lines.parts")))).alias("piece"))
+    common = stored(pieces.groupBy("piece").agg(F.count("*").alias("documents")).where(
+        F.col("documents") > min_shared).select("piece"), "common_pieces")
+    held = pieces.join(common, "piece").groupBy("doc").agg(F.collect_list("piece").alias("common"))
+    own = F.array_max(F.filter("lines", lambda x: ~F.array_contains("common", x["key"])
+                               & ~F.arrays_overlap("common", x["parts"])))["key"]
+    # Texts without a line of their own are copies of each other or nothing but shared lines: they count once.
+    placed = stored(texts.join(held, "doc").select("doc", F.coalesce(own, F.lit(0)).alias("own"), F.filter(
+        "lines", lambda x: F.array_contains("common", x["key"])).alias("lines")), "common_lines")
+    lines = placed.select("doc", "own", F.explode("lines").alias("x")).select("doc", "own", "x.key", "x.words")
+    shared = stored(lines.select("key", "own").distinct().groupBy("key").agg(F.count("*").alias("documents")).where(
+        F.col("documents") > min_shared).select("key"), "shared_lines")
+    return lines.join(shared, "key").groupBy("doc").agg(
+        F.collect_set("key").alias("keys"), F.sum("words").alias("words"))
 
 
 def judge(df: DataFrame, text: str = "text", source: str = "source", min_words: int = MIN_WORDS,
@@ -117,25 +144,27 @@ def judge(df: DataFrame, text: str = "text", source: str = "source", min_words:
     of its words are left in ``cleaned``.  A null text has no words, so it fails,
     and its cleaned text is null.  Rows with a null source are one source.
     """
-    shared = stored(shared_lines(df, text, source), "shared_lines").select(
-        F.col("source").alias("_source"), F.col("keys").alias("_keys"))
+    shared = stored(shared_lines(df, text, source), "shared_by_document").select(
+        F.col("doc").alias("_shared_doc"), F.col("keys").alias("_keys"), F.col("words").alias("_shared_words"))
     whole, words = F.col(text), F.col("_words")
     lines = F.filter(F.split(F.coalesce(whole, F.lit("")), "\n"),
                      lambda x: F.regexp_replace(x, _SPACE, "") != "")
     measured = df.withColumn("_words", _once(words_of(whole))).select(
-        *df.columns,
+        *df.columns, text_key(whole, F.col(source)).alias("_doc"),
         F.size(words).cast("bigint").alias("n_words"),
         F.length(F.regexp_replace(F.coalesce(whole, F.lit("")), _SPACE, "")).cast("bigint").alias("word_chars"),
         F.coalesce(F.regexp_count(whole, F.lit(SYMBOLS)), F.lit(0)).cast("bigint").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
         _once(repeated_words(words)).cast("bigint").alias("n_repeat_words"))
-    joined = measured.join(shared, F.col(source).eqNullSafe(F.col("_source")), "left")
+    joined = measured.join(shared, F.col("_doc") == F.col("_shared_doc"), "left")
     cleaned = F.when(F.col("_keys").isNull(), whole).otherwise(F.array_join(F.filter(
-        F.split(whole, "\n"), lambda x: ~F.coalesce(F.array_contains("_keys", line_key(x)), F.lit(False))), "\n"))
+        F.split(whole, "\n"), lambda x: ~F.array_contains("_keys", F.xxhash64(F.col(source), plain_line(x)))), "\n"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    left = F.when(F.col("cleaned") == whole, F.col("n_words")).otherwise(F.size(words_of(F.col("cleaned"))))
+    # Counted by line before, so that the text itself is not needed where only the verdict is.
+    left = F.col("n_words") - F.coalesce("_shared_words", F.lit(0))
     return joined.withColumn("cleaned", cleaned).withColumn("base_failed", failed).withColumn(
-        "kept", ~failed & F.coalesce(left >= min_left * F.col("n_words"), F.lit(False))).drop("_source", "_keys")
+        "kept", ~failed & (left >= min_left * F.col("n_words"))).drop(
+        "_doc", "_shared_doc", "_keys", "_shared_words")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
