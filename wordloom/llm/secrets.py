@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +29,20 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
 
-#: Bits per character that a window must reach, by the class of characters the string uses.  A
-#: window of 20 characters can reach 4.32 bits at most; digits alone 3.32 and hexadecimal 4.
-LIMITS = {"hex": 3.2, "mixed": 3.9}
+#: Alphabets, smallest first, and the bits per character that the best window of a string must
+#: reach, by the string's least length.  99 of 100 random strings of that alphabet and length do.
+LENGTHS = (20, 24, 32, 40, 64)
+ALPHABETS = (
+    (re.compile(r"[0-9]+"), (2.48, 2.63, 2.76, 2.84, 3.00)),
+    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), (2.90, 3.00, 3.18, 3.28, 3.40)),
+    (re.compile(r"[A-Z2-7]+|[a-z2-7]+"), (3.34, 3.48, 3.60, 3.68, 3.82)),
+    (re.compile(r"[0-9a-z]+|[0-9A-Z]+"), (3.40, 3.54, 3.68, 3.74, 3.88)),
+    (re.compile(r"[0-9A-Za-z]+"), (3.64, 3.78, 3.88, 3.98, 4.08)),
+    (re.compile(r".+"), (3.68, 3.74, 3.88, 3.98, 4.12)),
+)
+
+#: A key inside a longer string, as in name=key or a path.
+INNER = re.compile(r"[A-Za-z0-9]{20,}")
 
 #: Random-looking strings that are no secrets: paths and dashed words, identifiers in one case,
 #: fixed digests of empty input, and documentation examples.
@@ -68,6 +80,12 @@ def window_entropy(candidate: str, width: int = WINDOW) -> float:
     return math.log2(width) - lowest / width
 
 
+def looks_random(candidate: str, entropy: float) -> bool:
+    """Whether the entropy is one that random strings of this alphabet and length reach."""
+    limits = next(limits for alphabet, limits in ALPHABETS if alphabet.fullmatch(candidate))
+    return entropy >= limits[max(bisect_right(LENGTHS, len(candidate)) - 1, 0)]
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int, float]]:
     """``(kind, start, end, entropy)`` of every secret in ``text``, by start, then kind."""
     found = []
@@ -82,9 +100,10 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int, fl
         start, end = m.span()
         if allowed.fullmatch(m[0]) or any(a < end and start < b for _, a, b in found):
             continue
-        kind = "hex" if re.fullmatch("[0-9a-fA-F]+", m[0]) else "mixed"
         entropy = window_entropy(m[0])
-        if entropy >= LIMITS[kind]:
+        if looks_random(m[0], entropy) or any(
+                looks_random(inner, window_entropy(inner)) for inner in INNER.findall(m[0])
+                if inner != m[0] and not allowed.fullmatch(inner)):
             spans.append(("entropy", start, end, entropy))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
