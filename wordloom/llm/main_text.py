@@ -3,8 +3,10 @@
 A page is read as a stream of block elements and text slots.  Aligning the streams
 of a host's pages gives a wrapper: a regular expression without alternatives, in
 which mismatches have become optional or repeated groups and text has become slots.
-The wrapper shows where a host keeps its article; text that stands unchanged on
-all its pages belongs to the template.
+The wrapper shows where a template keeps its article.  Outside an article or main
+element, text that stands unchanged on pages of different content belongs to the
+template.  A host can have several templates, told apart by the elements that frame
+their pages.  An article or main element needs no wrapper.
 
 Only different streams are aligned, and few templates make few of those; a host's
 pages are never gathered in one task.
@@ -48,7 +50,7 @@ BESIDE_WORDS = frozenset(
     "share sharing sidebar social sponsor sponsored subscribe widget".split())
 ARTICLE = frozenset(("article", "main"))
 
-#: Text on this part of a host's pages, and on this many at least, belongs to its template.
+#: Text on this part of a template's different pages, and on this many at least, belongs to it.
 FIXED_SHARE, FIXED_PAGES = 0.9, 10
 
 
@@ -126,18 +128,26 @@ def _beside(path: list[str], in_article: bool) -> bool:
     return False
 
 
+def _is_marked(path: list[str]) -> bool:
+    return any(element.split(".")[0] in ARTICLE or "main" in element.split(".")[1:] for element in path)
+
+
 def article_slots(wrapper: list[str]) -> list[str]:
     """The wrapper's slots that hold the article.
 
     These are the slots inside its article element.  A template without one keeps
     the article in the element with the most repeated slots, such as paragraphs.
     """
-    slots = {slot.rstrip("+?"): "+" in slot[-2:] for slot in wrapper}
+    slots: dict[str, bool] = {}
+    for slot in wrapper:
+        plain = slot.rstrip("+?")
+        slots[plain] = slots.get(plain, False) or "+" in slot[-2:]
     paths = {slot: slot.split("/") for slot in slots}
-    marked = {slot for slot, path in paths.items() if any(
-        element.split(".")[0] in ARTICLE or "main" in element.split(".")[1:] for element in path)}
-    free = [slot for slot in (marked or slots) if not _beside(paths[slot], bool(marked))]
-    if marked or not free:
+    marked = [slot for slot, path in paths.items() if _is_marked(path) and not _beside(path, True)]
+    if marked:
+        return marked
+    free = [slot for slot, path in paths.items() if not _beside(path, False)]
+    if not free:
         return free
     homes: dict[str, int] = {}
     for slot in free:
@@ -147,11 +157,24 @@ def article_slots(wrapper: list[str]) -> list[str]:
     return [slot for slot in free if slot == best or slot.startswith(best + "/")]
 
 
+def page_frame(page: list[str]) -> str | None:
+    """The outermost elements around a page's text, which its template's pages share.
+
+    None for a page whose article has an element of its own.
+    """
+    paths = [slot.rstrip("+?").split("/") for slot in page]
+    if any(_is_marked(path) and not _beside(path, True) for path in paths):
+        return None
+    inner = ([element for element in path if element.split(".")[0] not in ("html", "body")]
+             for path in paths if not _beside(path, False))
+    return " ".join(sorted({path[0] for path in inner if path}))
+
+
 def _merge_wrappers(pages: pd.DataFrame) -> pd.DataFrame:
     wrapper: list[str] = []
     for slots in pages["wrapper"].sort_values(key=lambda s: s.map("\n".join)):
         wrapper = align(wrapper, list(slots)) if wrapper else list(slots)
-    return pd.DataFrame({"host": [pages["host"].iloc[0]], "wrapper": [wrapper]})
+    return pd.DataFrame({"template": [pages["template"].iloc[0]], "wrapper": [wrapper]})
 
 
 def extract_main_text(df: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -159,43 +182,58 @@ def extract_main_text(df: DataFrame, url: str = "url", html: str = "html") -> Da
 
     Character references are decoded and white space in a block is one blank.  A
     null or empty page, or one without an article, has an empty text.  Pages with a
-    null url, or one without a host, share a wrapper.
+    null url, or one without a host, count as one host.
     """
-    block = "struct<path:string,text:string>"
+    block = "struct<path:string,text:string,own:boolean>"
 
-    @F.arrow_udf(f"struct<blocks:array<{block}>,wrapper:array<string>>")
+    @F.arrow_udf(f"struct<blocks:array<{block}>,wrapper:array<string>,frame:string>")
     def read(pages: pa.Array) -> pa.Array:
-        rows = [read_page(page or "") for page in pages.to_pylist()]
-        return pa.array([{"blocks": [{"path": path, "text": text} for path, text in blocks],
-                          "wrapper": fold([path for path, _ in blocks])} for blocks in rows],
-                        pa.struct({"blocks": pa.list_(pa.struct({"path": pa.string(), "text": pa.string()})),
-                                   "wrapper": pa.list_(pa.string())}))
+        rows = []
+        for page in pages.to_pylist():
+            blocks = read_page(page or "")
+            wrapper = fold([path for path, _ in blocks])
+            own = set(article_slots(wrapper))
+            rows.append({"blocks": [{"path": path, "text": text, "own": path in own} for path, text in blocks],
+                         "wrapper": wrapper, "frame": page_frame(wrapper)})
+        return pa.array(rows, pa.struct({
+            "blocks": pa.list_(pa.struct({"path": pa.string(), "text": pa.string(), "own": pa.bool_()})),
+            "wrapper": pa.list_(pa.string()), "frame": pa.string()}))
 
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/:?#]*)", 1))
     columns = [name for name in df.columns if name != "text"]
-    pages = stored(df.select(*columns, host.alias("_host"), read.asNondeterministic()(F.col(html)).alias("_page")), "pages")
+    pages = stored(df.select(*columns, host.alias("_host"), read.asNondeterministic()(F.col(html)).alias("_page")),
+                   "pages").withColumn("_template", F.concat("_host", F.lit(" "), "_page.frame"))
 
-    # Wrappers are merged in two steps, so a host with many different pages spreads over tasks.
-    streams = pages.select(F.col("_host").alias("host"), F.col("_page.wrapper").alias("wrapper")).distinct()
-    partial = streams.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part")).applyInPandas(
-        lambda group: _merge_wrappers(group), "host string, wrapper array<string>")
-    wrappers = partial.groupBy("host").applyInPandas(_merge_wrappers, "host string, wrapper array<string>")
+    # Wrappers are merged in two steps, so a template with many different pages spreads over tasks.
+    streams = pages.where(F.col("_template").isNotNull()).select(
+        F.col("_template").alias("template"), F.col("_page.wrapper").alias("wrapper")).distinct()
+    partial = streams.groupBy("template", F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part")).applyInPandas(
+        lambda group: _merge_wrappers(group), "template string, wrapper array<string>")
+    wrappers = partial.groupBy("template").applyInPandas(_merge_wrappers, "template string, wrapper array<string>")
 
     @F.arrow_udf("array<string>")
     def chosen(merged: pa.Array) -> pa.Array:
         return pa.array([article_slots(slots) for slots in merged.to_pylist()], pa.list_(pa.string()))
 
-    sizes = pages.groupBy("_host").agg(F.count("*").alias("pages"))
-    fixed = pages.select("_host", F.explode(F.array_distinct(F.transform(
-        "_page.blocks", lambda b: F.xxhash64(b["path"], b["text"])))).alias("key")).groupBy("_host", "key").agg(
-        F.count("*").alias("seen")).where(F.col("seen") >= FIXED_PAGES).join(sizes, "_host").where(
-        F.col("seen") >= FIXED_SHARE * F.col("pages")).groupBy("_host").agg(F.collect_list("key").alias("fixed"))
-    templates = stored(wrappers.select(F.col("host").alias("_host"), chosen("wrapper").alias("slots")).join(
-        fixed, "_host", "left"), "templates")
-
-    kept = F.filter("_page.blocks", lambda b: F.array_contains("slots", b["path"]) & ~F.coalesce(
-        F.array_contains("fixed", F.xxhash64(b["path"], b["text"])), F.lit(False)))
-    return pages.join(templates, "_host", "left").select(
+    slots = stored(wrappers.select(F.col("template").alias("_template"), chosen("wrapper").alias("_slots")), "slots")
+    # A page that has nothing where its template keeps the article is read by itself.
+    inside = F.filter("_page.blocks", lambda b: F.array_contains("_slots", b["path"]))
+    held = pages.join(slots, "_template", "left").withColumn("_held", F.when(F.size(inside) > 0, inside).otherwise(
+        F.filter("_page.blocks", lambda b: b["own"])))
+
+    # Copies of a page are one content, so that they do not make its article look fixed.
+    contents = held.where(F.col("_template").isNotNull()).select("_template", F.transform(
+        "_held", lambda b: F.xxhash64(b["path"], b["text"])).alias("keys")).select(
+        "_template", F.xxhash64("keys").alias("content"), F.explode(F.array_distinct("keys")).alias("key")).distinct()
+    sizes = contents.select("_template", "content").distinct().groupBy("_template").agg(F.count("*").alias("contents"))
+    fixed = stored(contents.groupBy("_template", "key").agg(F.count("*").alias("seen")).where(
+        F.col("seen") >= FIXED_PAGES).join(sizes, "_template").where(
+        F.col("seen") >= FIXED_SHARE * F.col("contents")).groupBy("_template").agg(
+        F.collect_list("key").alias("_fixed")), "fixed_texts")
+
+    kept = F.filter("_held", lambda b: ~F.coalesce(
+        F.array_contains("_fixed", F.xxhash64(b["path"], b["text"])), F.lit(False)))
+    return held.join(fixed, "_template", "left").select(
         *columns, F.coalesce(F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n"), F.lit("")).alias("text"))
 
 
