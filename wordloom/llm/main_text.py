@@ -177,12 +177,15 @@ def _merge_wrappers(pages: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"template": [pages["template"].iloc[0]], "wrapper": [wrapper]})
 
 
-def extract_main_text(df: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+def extract_main_text(df: DataFrame, url: str = "url", html: str = "html",
+                      keep: list[str] | None = None) -> DataFrame:
     """Add ``text``: the article of each page, its blocks in page order with an empty line between.
 
     Character references are decoded and white space in a block is one blank.  A
     null or empty page, or one without an article, has an empty text.  Pages with a
-    null url, or one without a host, count as one host.
+    null url, or one without a host, count as one host.  ``keep`` names the
+    columns of ``df`` that the result has, all by default; pages are stored on the way,
+    so leaving ``html`` out halves the disk space.
     """
     block = "struct<path:string,text:string,own:boolean>"
 
@@ -192,15 +195,17 @@ def extract_main_text(df: DataFrame, url: str = "url", html: str = "html") -> Da
         for page in pages.to_pylist():
             blocks = read_page(page or "")
             wrapper = fold([path for path, _ in blocks])
-            own = set(article_slots(wrapper))
+            own, frame = set(article_slots(wrapper)), page_frame(wrapper)
+            if frame is None:  # nothing else of the page can be needed
+                blocks, wrapper = [block for block in blocks if block[0] in own], []
             rows.append({"blocks": [{"path": path, "text": text, "own": path in own} for path, text in blocks],
-                         "wrapper": wrapper, "frame": page_frame(wrapper)})
+                         "wrapper": wrapper, "frame": frame})
         return pa.array(rows, pa.struct({
             "blocks": pa.list_(pa.struct({"path": pa.string(), "text": pa.string(), "own": pa.bool_()})),
             "wrapper": pa.list_(pa.string()), "frame": pa.string()}))
 
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/:?#]*)", 1))
-    columns = [name for name in df.columns if name != "text"]
+    columns = [name for name in (df.columns if keep is None else keep) if name != "text"]
     pages = stored(df.select(*columns, host.alias("_host"), read.asNondeterministic()(F.col(html)).alias("_page")),
                    "pages").withColumn("_template", F.concat("_host", F.lit(" "), "_page.frame"))
 
@@ -240,5 +245,5 @@ def extract_main_text(df: DataFrame, url: str = "url", html: str = "html") -> Da
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    return extract_main_text(pages).select(
+    return extract_main_text(pages, keep=["page_id", "url"]).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
