@@ -37,14 +37,19 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all documents out in the order that mixes the sources to their target weights."""
-    return mixing.in_mixed_order(mixing.mix(docs)).select(*docs.columns)
+    """Give every document its ``slot`` and ``place`` in the mix of sources, and lay them out by it."""
+    return mixing.in_mixed_order(mixing.mix(docs)).select(*docs.columns, "slot", "place")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, packed, with their number."""
-    encoded = byte_bpe.encode(docs.select("doc_id", "source", "text"))
-    return encoded.select("doc_id", "source", byte_bpe.n_tokens().alias("n_tokens"), "ids")
+    """Token ids of every document, packed, with their number, in the order of the mix.
+
+    Stored files are not read in the order they were written in, so the rows are laid
+    out anew by ``slot`` and ``place``, which the result keeps.
+    """
+    ordered = mixing.in_mixed_order(docs.select("doc_id", "source", "slot", "place", "text"))
+    return byte_bpe.encode(ordered).select(
+        "doc_id", "source", "slot", "place", byte_bpe.n_tokens().alias("n_tokens"), "ids")
 
 
 STAGES = [
