@@ -177,14 +177,16 @@ def test_counts_do_not_depend_on_partitioning(spark):
     assert one == many
 
 
-def test_model_plan_stays_in_the_jvm_with_one_exchange(spark):
+def test_model_plan_stays_in_the_jvm_and_slices_prefixes_first(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = lm.language_model(f2_counts(spark))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Only the best words of each slice are gathered by prefix.
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and "_slice" not in exchanges[0] and "_slice" in exchanges[1]
 
 
 def test_read_lines_ends_lines_at_lf_crlf_and_cr(spark, tmp_path_factory):
@@ -230,19 +232,27 @@ def _repeated_rows(spark):
     return spark.read.parquet(out)
 
 
-def test_distinct_by_key_broadcast_and_shuffle_paths_agree(spark):
-    rows = _repeated_rows(spark)
-    broadcast = sorted(map(tuple, distinct_by_key(rows, "line_id").collect()))
-    shuffled = sorted(map(tuple, distinct_by_key(rows, "line_id", max_broadcast_repeats=0).collect()))
-    assert broadcast == shuffled == sorted({(i, f"text {i}") for i in range(40)})
+@pytest.fixture(params=["10m", "-1"])
+def broadcast_limit(spark, request):
+    """Small tables are sent to every task, or (-1) never are, so that joins shuffle."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_distinct_by_key_with_and_without_broadcast(spark, broadcast_limit):
+    kept = distinct_by_key(_repeated_rows(spark), "line_id")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == (broadcast_limit != "-1")
+    assert sorted(map(tuple, kept.collect())) == sorted({(i, f"text {i}") for i in range(40)})
 
 
-def test_new_lines_skip_counted_ids_on_both_paths(spark):
+def test_new_lines_skip_counted_ids_with_and_without_broadcast(spark, broadcast_limit):
     from wordloom.plans.model_jobs import count_new_lines
 
     rows = _repeated_rows(spark)
     counted = spark.createDataFrame([(i,) for i in range(0, 40, 2)], "line_id bigint")
-    for limit in (5_000_000, 0):
-        counts, ids = count_new_lines(rows, counted, max_broadcast_new_ids=limit)
-        assert sorted(r["line_id"] for r in ids.collect()) == list(range(1, 40, 2))
-        assert as_dict(counts, "phrase")["text"] == 20
+    counts, ids = count_new_lines(rows, counted)
+    assert sorted(r["line_id"] for r in ids.collect()) == list(range(1, 40, 2))
+    assert as_dict(counts, "phrase")["text"] == 20

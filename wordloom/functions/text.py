@@ -24,6 +24,10 @@ LOWER_ASCII = "abcdefghijklmnopqrstuvwxyz"
 
 MAX_PHRASE_WORDS = 5
 
+# Lines with more letters than this are expanded piece by piece, so many words at a time.
+WHOLE_LINE_LETTERS = 20_000
+SLICE_WORDS = 500
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,11 +64,26 @@ def ngrams_of_length(clean: Column | str, n: int) -> Column:
     return F.regexp_extract_all(_col(clean), F.lit(_ngram_regex(n)), 1)
 
 
-def ngram_phrases(clean: Column | str, max_n: int = MAX_PHRASE_WORDS, min_n: int = 1) -> Column:
-    """Array of every phrase of ``min_n`` to ``max_n`` consecutive words of a cleaned line."""
-    if not 1 <= min_n <= max_n:
-        raise ValueError("need 1 <= min_n <= max_n")
-    return F.concat(*[ngrams_of_length(clean, n) for n in range(min_n, max_n + 1)])
+def word_slices(clean: Column | str, size: int = SLICE_WORDS) -> Column:
+    """A cleaned line as pieces of ``size`` words: array of ``head`` and ``tail``, the words just after it.
+
+    The tail has the words that phrases starting in the head run into.  A line short
+    enough to be handled at once is a single piece.
+    """
+    clean = _col(clean)
+    # Possessive, so that a failed match leaves nothing to try again.
+    pattern = F.lit(f"((?:[a-z]++ ?+){{1,{size}}}+)(?=((?:[a-z]++ ?+){{0,{MAX_PHRASE_WORDS - 1}}}+))")
+    heads, tails = (F.regexp_extract_all(clean, pattern, group) for group in (1, 2))
+    whole = F.array(F.struct(clean.alias("head"), F.lit("").alias("tail")))
+    return F.when(F.length(clean) <= WHOLE_LINE_LETTERS, whole).otherwise(
+        F.zip_with(heads, tails, lambda head, tail: F.struct(head.alias("head"), tail.alias("tail"))))
+
+
+def slice_ngrams(piece: Column, n: int) -> Column:
+    """The n-word phrases that start in the head of a piece made by :func:`word_slices`."""
+    whole = F.concat(piece["head"], piece["tail"])
+    return F.when(piece["tail"] == "", ngrams_of_length(piece["head"], n)).otherwise(
+        F.slice(ngrams_of_length(whole, n), 1, F.size(words(piece["head"]))))
 
 
 def words(clean: Column | str) -> Column:

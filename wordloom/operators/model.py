@@ -2,13 +2,13 @@
 
 Order matters: phrases are pruned first, the probability denominator is the
 sum over the prefix's surviving continuations, and only then are the top n
-kept.  The two windows of :func:`language_model` share one exchange on the
-prefix and run over pruned data, which is far smaller than the phrase counts.
+kept.  A prefix is totalled and ranked in slices first and then as a whole, both
+over pruned data, which is far smaller than the phrase counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import before_last_word, last_word
@@ -28,25 +28,48 @@ def continuations(pruned: DataFrame) -> DataFrame:
                          last_word("phrase").alias("word"), "count")
 
 
-def _by_prefix() -> Window:
-    return Window.partitionBy("prefix")
+# A prefix such as "the" can be continued by a large part of the vocabulary, so its
+# continuations are first totalled and ranked in this many slices.
+SLICES = 64
 
 
-def _ranked() -> Window:
-    return Window.partitionBy("prefix").orderBy(F.col("count").desc(), F.col("word").asc())
+def _ranked(*partition: str) -> Window:
+    return Window.partitionBy(*partition).orderBy(F.col("count").desc(), F.col("word").asc())
+
+
+def _best_of_slices(cont: DataFrame, n: int) -> DataFrame:
+    """The n best continuations of each slice of a prefix, as ``prefix, word, count, _total, _continuations``.
+
+    The best of a slice also carries the slice's total and number of continuations;
+    on the others both are null.  What is left of a prefix has at most n rows per slice.
+    """
+    slice_of = F.pmod(F.hash("word"), F.lit(SLICES)).alias("_slice")
+    whole = Window.partitionBy("prefix", "_slice")
+    first = F.col("_rank") == 1
+    return (cont.select("prefix", "word", "count", slice_of)
+            .select("*", F.row_number().over(_ranked("prefix", "_slice")).alias("_rank"),
+                    F.sum("count").over(whole).alias("_total"), F.count(F.lit(1)).over(whole).alias("_continuations"))
+            .where(F.col("_rank") <= n)
+            .select("prefix", "word", "count", F.when(first, F.col("_total")).alias("_total"),
+                    F.when(first, F.col("_continuations")).alias("_continuations")))
 
 
 def next_word_probabilities(cont: DataFrame) -> DataFrame:
-    """Adds ``probability``: count over the sum of the prefix's continuations."""
-    total = F.sum("count").over(_by_prefix())
-    return cont.withColumn("probability", F.col("count") / total)
+    """Adds ``probability``: count over the sum of the prefix's continuations.
+
+    The totals are summed before they are shuffled and joined back, so Spark can
+    split a prefix with very many continuations over several tasks.
+    """
+    totals = cont.groupBy("prefix").agg(F.sum("count").alias("_total"))
+    return cont.join(totals, "prefix").select(
+        *cont.columns, (F.col("count") / F.col("_total")).alias("probability"))
 
 
 def top_next_words(cont: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """At most n words per prefix by count descending then word; adds ``rank``."""
     if n <= 0:
         raise ValueError("n must be positive")
-    ranked = cont.withColumn("rank", F.row_number().over(_ranked()).cast("bigint"))
+    ranked = cont.withColumn("rank", F.row_number().over(_ranked("prefix")).cast("bigint"))
     return ranked.where(F.col("rank") <= n)
 
 
@@ -58,12 +81,33 @@ def language_model(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     """
     if n <= 0:
         raise ValueError("n must be positive")
-    cont = continuations(prune_counts(counts, threshold))
-    ranked = cont.withColumn("rank", F.row_number().over(_ranked()).cast("bigint"))
-    with_total = ranked.withColumn("probability",
-                                   F.col("count") / F.sum("count").over(_by_prefix()))
-    return (with_total.where(F.col("rank") <= n)
-            .select("prefix", "word", "count", "probability", "rank"))
+    best = _best_of_slices(continuations(prune_counts(counts, threshold)), n)
+    ranked = best.select(
+        "prefix", "word", "count",
+        (F.col("count") / F.sum("_total").over(Window.partitionBy("prefix"))).alias("probability"),
+        F.row_number().over(_ranked("prefix")).cast("bigint").alias("rank"))
+    return ranked.where(F.col("rank") <= n)
+
+
+def holdout_accuracy(model: DataFrame, cases: DataFrame) -> DataFrame:
+    """How often the word that really follows is among a model's suggestions, by length of the prefix.
+
+    ``cases`` has ``prefix, word, count``: how often each continuation occurs in text
+    that the model has not seen.  The result has one row per number of words in the
+    prefix: ``cases``; ``known``, those whose prefix the model has; ``top1`` and ``top5``, those
+    whose word it ranks first, or has at all among its five; ``accuracy``, top5 / cases.
+    """
+    # One row per prefix, so a prefix with very many cases can be split over several tasks.
+    ranks = model.groupBy("prefix").agg(F.map_from_entries(F.collect_list(F.struct("word", "rank"))).alias("_ranks"))
+    rank = F.try_element_at("_ranks", F.col("word"))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0)).cast("bigint")
+
+    scored = cases.join(ranks, "prefix", "left").groupBy(prefix_words().alias("prefix_words")).agg(
+        total(F.lit(True)).alias("cases"), total(F.col("_ranks").isNotNull()).alias("known"),
+        total(rank == 1).alias("top1"), total(rank <= 5).alias("top5"))
+    return scored.withColumn("accuracy", F.col("top5") / F.col("cases"))
 
 
 def model_rows(model: DataFrame) -> DataFrame:
@@ -87,11 +131,11 @@ def prefix_words(prefix: str = "prefix") -> F.Column:
 def prefix_profile(counts: DataFrame, threshold: int = DEFAULT_THRESHOLD,
                    n: int = DEFAULT_TOP_N) -> DataFrame:
     """Per prefix: ``continuations, total, kept, kept_probability`` of the pruned model."""
-    cont = continuations(prune_counts(counts, threshold))
-    ranked = cont.withColumn("_rank", F.row_number().over(_ranked()))
+    best = _best_of_slices(continuations(prune_counts(counts, threshold)), n)
+    ranked = best.withColumn("_rank", F.row_number().over(_ranked("prefix")))
     return (ranked.groupBy("prefix")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("continuations"),
-                 F.sum("count").cast("bigint").alias("total"),
+            .agg(F.sum("_continuations").cast("bigint").alias("continuations"),
+                 F.sum("_total").cast("bigint").alias("total"),
                  F.sum(F.when(F.col("_rank") <= n, F.col("count"))).alias("_top"))
             .select("prefix", "continuations", "total",
                     F.least(F.lit(n), F.col("continuations")).cast("bigint").alias("kept"),

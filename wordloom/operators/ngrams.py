@@ -2,8 +2,8 @@
 
 A phrase is a run of 1 to 5 consecutive words of one line; phrases never span
 lines.  Expansion happens inside the scan stage with one regular-expression
-pass per phrase length, and counting is a hash aggregate with map-side partial
-sums, so the only shuffle is the exchange on the phrase.
+pass per phrase length, very long lines piece by piece.  Counting is a hash
+aggregate with map-side partial sums, so the only shuffle is the exchange on the phrase.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import (
-    MAX_PHRASE_WORDS, clean_line, ngram_phrases, ngrams_of_length, split_lines, words,
+    MAX_PHRASE_WORDS, SLICE_WORDS, clean_line, slice_ngrams, split_lines, word_slices, words,
 )
 
 
@@ -30,11 +30,14 @@ def phrase_occurrences(lines: DataFrame, line_col: str = "line", max_n: int = MA
     that only need continuations (two or more words) pass ``min_n=2`` and skip
     generating the single words, a fifth of all occurrences.
     """
-    clean = clean_line(line_col, lower_first)
-    phrases = ngram_phrases(F.col("_clean"), max_n, min_n)
+    if not 1 <= min_n <= max_n <= MAX_PHRASE_WORDS:
+        raise ValueError(f"need 1 <= min_n <= max_n <= {MAX_PHRASE_WORDS}")
+    piece = F.col("_piece")
+    phrases = F.concat(*[slice_ngrams(piece, n) for n in range(min_n, max_n + 1)])
     if keep_empty:
-        phrases = F.when(F.col("_clean") == "", F.array(F.lit(""))).otherwise(phrases)
-    return (lines.select(*keep, clean.alias("_clean"))
+        phrases = F.when(piece["head"] == "", F.array(F.lit(""))).otherwise(phrases)
+    return (lines.select(*keep, clean_line(line_col, lower_first).alias("_clean"))
+            .select(*keep, F.explode(word_slices("_clean")).alias("_piece"))
             .select(*keep, F.explode(phrases).alias("phrase")))
 
 
@@ -42,13 +45,15 @@ def positioned_phrases(lines: DataFrame, line_col: str = "line", max_n: int = MA
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Phrase occurrences with ``pos`` (0-based first word) and ``n`` (words)."""
     def tagged(n: int) -> Column:
-        return F.transform(ngrams_of_length(F.col("_clean"), n),
-                           lambda p, i: F.struct(i.cast("bigint").alias("pos"),
+        first = F.col("_number").cast("bigint") * SLICE_WORDS
+        return F.transform(slice_ngrams(F.col("_piece"), n),
+                           lambda p, i: F.struct((first + i).alias("pos"),
                                                  F.lit(n).cast("bigint").alias("n"),
                                                  p.alias("phrase")))
 
     per_length = [tagged(n) for n in range(1, max_n + 1)]
     return (lines.select(*keep, clean_line(line_col).alias("_clean"))
+            .select(*keep, F.posexplode(word_slices("_clean")).alias("_number", "_piece"))
             .select(*keep, F.explode(F.concat(*per_length)).alias("_o"))
             .select(*keep, "_o.pos", "_o.n", "_o.phrase"))
 
@@ -70,10 +75,21 @@ def text_lines(rows: DataFrame, text_col: str = "text", keep: tuple[str, ...] =
     return rows.select(*keep, F.explode(split_lines(text_col)).alias("line"))
 
 
+def in_partitions(rows: DataFrame, partitions: int | None) -> DataFrame:
+    """``rows`` dealt out evenly to at least ``partitions`` tasks; as they are if None or already so many.
+
+    Worth its shuffle of the text where a table has few files or row groups, as a task
+    reads at least one of these and expanding phrases costs far more than reading.
+    """
+    if partitions is None or rows.rdd.getNumPartitions() >= partitions:
+        return rows
+    return rows.repartition(partitions)
+
+
 def text_ngram_counts(rows: DataFrame, text_col: str = "text", max_n: int = MAX_PHRASE_WORDS,
-                      min_n: int = 1) -> DataFrame:
+                      min_n: int = 1, partitions: int | None = None) -> DataFrame:
     """Phrase counts of a column of multi-line texts, each text cut into its lines first."""
-    return ngram_counts(text_lines(rows, text_col), "line", max_n, min_n=min_n)
+    return ngram_counts(text_lines(in_partitions(rows.select(text_col), partitions), text_col), "line", max_n, min_n=min_n)
 
 
 def line_word_counts(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:

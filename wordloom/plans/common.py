@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators.model import DEFAULT_THRESHOLD, DEFAULT_TOP_N, language_model
@@ -12,6 +12,11 @@ from wordloom.sources.count_records import record_counts
 from wordloom.sources.tables import read_table
 
 
+def source_name(source: str) -> Column:
+    """A collection's name without outer white space, in lower case."""
+    return F.lower(F.regexp_replace(source, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+
 def corpus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line_id of ``corpus_lines``, null text included."""
     return distinct_lines(read_table(spark, data_dir, "corpus_lines"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import clean_line, raw_tokens, words
@@ -13,11 +13,11 @@ from wordloom.operators.ngrams import (
 from wordloom.operators.topk import top_k_per_group
 from wordloom.operators.words import input_words as count_input_words
 from wordloom.operators.words import remove_patterns, word_count, word_count_filtered
-from wordloom.plans.common import corpus_counts, corpus_lines, corpus_lines_of, corpus_rows
+from wordloom.plans.common import corpus_counts, corpus_lines, corpus_lines_of, corpus_rows, source_name
 from wordloom.session import new_run_dir
 from wordloom.sources.patterns import load_pattern_set
 from wordloom.sources.tables import read_current, read_table, write_version
-from wordloom.sources.text_files import read_counts, register_counts, write_counts
+from wordloom.sources.text_files import read_counts, register_counts, write_counted_words, write_counts
 
 
 def ingest_corpus_lines(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -140,12 +140,7 @@ def word_count_skip_job(spark: SparkSession, data_dir: str, set_name: str = "pun
     patterns = _patterns(spark, data_dir, set_name)
     counts = word_count_filtered(_texts(spark, data_dir), patterns, "line",
                                  case_sensitive=False)
-    seen = Observation("input_words")
-    observed = counts.observe(seen, F.coalesce(F.sum("count"), F.lit(0)).alias("input_words"))
-    write_counts(observed, f"{out_dir}/counts", key="word")
-    total = int(seen.get["input_words"])
-    spark.createDataFrame([(total,)], "input_words bigint").coalesce(1) \
-        .write.mode("errorifexists").json(f"{out_dir}/counters")
+    write_counted_words(counts, out_dir)
     return read_counts(spark, f"{out_dir}/counts", key="word")
 
 
@@ -174,7 +169,7 @@ def top_phrases_per_source(spark: SparkSession, data_dir: str, k: int = 10) -> D
     join is planned by size; the source name is trimmed and lower-cased.
     """
     files = read_table(spark, data_dir, "corpus_files").select(
-        "file_id", F.lower(F.regexp_replace("source", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")).alias("source"))
+        "file_id", source_name("source").alias("source"))
     lines = corpus_lines(spark, data_dir, keep=("file_id",)).join(files, "file_id", "left")
     counts = count_phrases(phrase_occurrences(lines, keep=("source",)), by=("source",))
     return top_k_per_group(counts, ["source"], k)

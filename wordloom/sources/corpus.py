@@ -7,23 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import split_lines
+from wordloom.sources.tables import materialized
 
-# Repeated keys are broadcast to the scan when at most this many exist; beyond
-# it the rows are de-duplicated with a shuffle on the key instead.
-MAX_BROADCAST_REPEATS = 2_000_000
 
-
-def distinct_by_key(rows: DataFrame, key: str = "line_id",
-                    max_broadcast_repeats: int = MAX_BROADCAST_REPEATS) -> DataFrame:
+def distinct_by_key(rows: DataFrame, key: str = "line_id") -> DataFrame:
     """Keep one row per ``key`` where repeated rows are exact copies.
 
     A plain ``dropDuplicates`` shuffles every row, text included.  When the
     rows come straight from a file scan, only the keys are shuffled instead:
     the repeated keys are found with a key-only aggregate, each keeps the copy
-    with the smallest hash of (file, row index), and that small table is
-    broadcast to a second scan that drops the other copies in place.  The
-    broadcast is used only after counting the repeated keys; past the limit, or
-    when the rows have no file position, they are de-duplicated by a shuffle.
+    with the smallest hash of (file, row index), and a join with these few keys
+    drops the other copies.  They are written first, so Spark sees how many there
+    are: while they are few it sends them to the scan, and the text is never shuffled.
     """
     try:
         # One 64-bit id per physical row copy, from its file and row index; a
@@ -32,15 +27,11 @@ def distinct_by_key(rows: DataFrame, key: str = "line_id",
                                                          F.col("_metadata.row_index")))
     except AnalysisException:
         return rows.dropDuplicates([key])
-    repeats = (positioned.groupBy(key)
-               .agg(F.count(F.lit(1)).alias("_copies"), F.min("_copy").alias("_keep"))
-               .where(F.col("_copies") > 1)
-               .select(F.col(key).alias("_rkey"), "_keep"))
-    repeats = repeats.cache()
-    if repeats.count() > max_broadcast_repeats:
-        repeats.unpersist()
-        return rows.dropDuplicates([key])
-    joined = positioned.join(F.broadcast(repeats), positioned[key] == repeats["_rkey"], "left")
+    repeats = materialized(positioned.groupBy(key)
+                           .agg(F.count(F.lit(1)).alias("_copies"), F.min("_copy").alias("_keep"))
+                           .where(F.col("_copies") > 1)
+                           .select(F.col(key).alias("_rkey"), "_keep"), "repeated_keys")
+    joined = positioned.join(repeats, positioned[key] == repeats["_rkey"], "left")
     kept = joined.where(F.col("_rkey").isNull() | (F.col("_copy") == F.col("_keep")))
     return kept.select(*rows.columns)
 

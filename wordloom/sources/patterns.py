@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +45,28 @@ def load_pattern_sets(spark: SparkSession, skip_patterns: DataFrame) -> DataFram
         checked, "set_name string, patterns array<string>, valid boolean")
 
 
+def _checked(spark: SparkSession, patterns: list[str], name: str) -> list[str]:
+    """``patterns`` without repeats; raises if one does not compile."""
+    bad = [p for p in patterns if not java_pattern_compiles(spark, p)]
+    if bad:
+        raise InvalidPatternSet(f"{name} has patterns that do not compile: {bad}")
+    return list(dict.fromkeys(patterns))
+
+
+def read_pattern_files(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The patterns of several files, one on each line, in order; repeats keep their first place.
+
+    Pattern files are small and go into the plan, so they are read whole.  A
+    missing file or a pattern that does not compile raises.
+    """
+    patterns = []
+    for path in paths:
+        for row in spark.read.text(path, wholetext=True).collect():
+            lines = re.split(r"\r\n|\r|\n", row["value"])
+            patterns += _checked(spark, lines if lines[-1] else lines[:-1], path)
+    return list(dict.fromkeys(patterns))
+
+
 def load_pattern_set(spark: SparkSession, skip_patterns: DataFrame, set_name: str) -> list[str]:
     """The patterns of one set in order, de-duplicated; raises if one does not compile.
 
@@ -51,8 +76,4 @@ def load_pattern_set(spark: SparkSession, skip_patterns: DataFrame, set_name: st
     chosen = pattern_sets(skip_patterns.where(F.col("set_name") == set_name)).limit(2).collect()
     if not chosen:
         raise InvalidPatternSet(f"there is no set {set_name!r}")
-    patterns = list(chosen[0]["patterns"])
-    bad = [p for p in patterns if not java_pattern_compiles(spark, p)]
-    if bad:
-        raise InvalidPatternSet(f"set {set_name!r} has patterns that do not compile: {bad}")
-    return patterns
+    return _checked(spark, list(chosen[0]["patterns"]), f"set {set_name!r}")
