@@ -75,13 +75,14 @@ def text_lines(rows: DataFrame, text_col: str = "text", keep: tuple[str, ...] =
     return rows.select(*keep, F.explode(split_lines(text_col)).alias("line"))
 
 
-def in_partitions(rows: DataFrame, partitions: int | None) -> DataFrame:
+def in_partitions(rows: DataFrame, partitions: int | None, scan: DataFrame | None = None) -> DataFrame:
     """``rows`` dealt out evenly to at least ``partitions`` tasks; as they are if None or already so many.
 
     Worth its shuffle of the text where a table has few files or row groups, as a task
     reads at least one of these and expanding phrases costs far more than reading.
+    ``scan`` is the table that the rows were read from, if they are more than a plain scan.
     """
-    if partitions is None or rows.rdd.getNumPartitions() >= partitions:
+    if partitions is None or (rows if scan is None else scan).rdd.getNumPartitions() >= partitions:
         return rows
     return rows.repartition(partitions)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators.model import DEFAULT_THRESHOLD, DEFAULT_TOP_N, language_model
-from wordloom.operators.ngrams import ngram_counts
+from wordloom.operators.ngrams import in_partitions, ngram_counts
 from wordloom.sources.corpus import distinct_by_key, distinct_lines, physical_lines
 from wordloom.sources.count_records import record_counts
 from wordloom.sources.tables import read_table
@@ -33,9 +33,14 @@ def corpus_lines(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("l
 
 
 def corpus_counts(spark: SparkSession, data_dir: str, lower_first: bool = False,
-                  keep_empty: bool = False, min_n: int = 1) -> DataFrame:
-    """``phrase, count`` of the corpus; ``min_n=2`` gives the continuation counts only."""
-    return ngram_counts(corpus_lines(spark, data_dir, keep=()), "line",
+                  keep_empty: bool = False, min_n: int = 1, partitions: int | None = None) -> DataFrame:
+    """``phrase, count`` of the corpus; ``min_n=2`` gives the continuation counts only.
+
+    ``partitions`` deals the lines out to that many tasks first, for a corpus of few files.
+    """
+    rows = in_partitions(corpus_rows(spark, data_dir).select("text"), partitions,
+                         scan=read_table(spark, data_dir, "corpus_lines"))
+    return ngram_counts(corpus_lines_of(rows, keep=()), "line",
                         lower_first=lower_first, keep_empty=keep_empty, min_n=min_n)
 
 

@@ -87,10 +87,11 @@ def ngram_counts_lower_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_counts(spark, data_dir, lower_first=True)
 
 
-def count_ngrams_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def count_ngrams_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     partitions: int | None = None) -> DataFrame:
     """Count every corpus phrase, write ``phrase<TAB>count`` files, return them read back."""
     out_dir = out_dir or new_run_dir(spark, "ngram_counts")
-    write_counts(corpus_counts(spark, data_dir), out_dir)
+    write_counts(corpus_counts(spark, data_dir, partitions=partitions), out_dir)
     return read_counts(spark, out_dir)
 
 
