@@ -5,8 +5,9 @@ source may start at slot floor(i / w) and must be placed before slot
 ceil((i + 1) / w).  Filling each slot with the waiting block of the earliest
 deadline keeps every source within one block of its share at every point.
 
-Shares are whole parts of a cycle, so the schedule of one cycle repeats for ever:
-it is computed once, and each block finds its slot by a join.
+The schedule covers the whole run and uses the exact weights, so no rounding adds
+up.  It is made from one row per source and has one entry per block, not per
+document, and each document finds its block's slot by a join.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from wordloom.llm.ranks import with_running_total
 from wordloom.llm.storage import stored
 from wordloom.sources.tables import read_table
 
-#: Slots in a cycle: weights are rounded to this many parts.
-CYCLE = 1000
-
-#: Characters in a block.
+#: Characters in a block.  One task schedules all blocks, so choose larger ones for a run of more
+#: than some million.
 BLOCK_CHARS = 100_000
 
+#: Slots that are filled before they are added to the schedule, as each addition copies a list.
+STRETCH = 1000
+
 #: A source's share grows with this power of its size: 1 keeps the given mix, 0 makes all equal.
 TEMPER = 0.5
 
@@ -35,81 +37,87 @@ def tempered_weights(df: DataFrame, source: str = "source", text: str = "text",
     return df.groupBy(source).agg(F.pow(size, F.lit(power)).alias("weight"))
 
 
-def _parts(weights: DataFrame, source: str, cycle: int) -> DataFrame:
-    """Weights as whole parts of a cycle, at least one each, by largest remainders."""
-    ideal = F.col("weight") / F.sum("weight").over(Window.partitionBy()) * cycle
-    base = weights.select(source, ideal.alias("ideal")).withColumn(
-        "floor", F.greatest(F.floor("ideal"), F.lit(1)))
-    by_remainder = Window.orderBy((F.col("ideal") - F.col("floor")).desc(), source)
-    missing = F.lit(cycle) - F.sum("floor").over(Window.partitionBy())
-    return base.select(source, (F.col("floor") + (F.row_number().over(by_remainder) <= missing)
-                                .cast("bigint")).alias("parts"))
-
+def block_schedule(sources: DataFrame, source: str = "source") -> DataFrame:
+    """``source, block, slot``: the slot of every block of every source; no slot stays empty.
 
-def cycle_schedule(weights: DataFrame, source: str = "source", cycle: int = CYCLE) -> DataFrame:
-    """``source, parts, turn, slot, cycle``: the slot of each source's turn-th block in a cycle.
-
-    ``weights`` is a small table, one row per source, with a positive ``weight``.
-    ``cycle`` in the result is the sum of all parts; it exceeds the argument only
-    when there are so many sources that each gets its smallest share, one part.
+    ``sources`` is a small table, one row per source, with a positive ``weight`` and the
+    number of its ``blocks``.  While all sources last, each has placed its share of the
+    slots so far, give or take less than one block.  When one runs out, the others go on in
+    their own ratio.
     """
-    rows = _parts(weights, source, cycle).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(source).alias("name"), "parts"))).alias("sources"),
-        F.sum("parts").alias("cycle"))
-
-    def fill(state: Column, slot: Column) -> Column:
-        def waiting(entry: Column, i: Column) -> Column:
+    rows = sources.where(F.col("blocks") > 0).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(source).alias("name"), F.col("weight").cast("double").alias("weight"),
+                                             F.col("blocks").cast("bigint").alias("blocks")))).alias("given"),
+        F.sum(F.col("weight").cast("double")).alias("all"), F.sum("blocks").alias("slots")).where(F.size("given") > 0)
+    rows = rows.select("slots", F.transform("given", lambda s: s.withField("weight", s["weight"] / F.col("all"))).alias("sources"))
+
+    def fill(state: Column, _: Column) -> Column:
+        def next_block(entry: Column, i: Column) -> Column:
             done = F.get(state["done"], i)
-            release = F.floor(done * F.col("cycle") / entry["parts"])
-            deadline = F.ceil((done + 1) * F.col("cycle") / entry["parts"])
-            return F.when((release <= slot) & (done < entry["parts"]),
-                          F.struct(deadline.alias("deadline"), i.alias("i")))
-
-        chosen = F.array_min(F.transform("sources", waiting))["i"]
-        done = F.transform(state["done"], lambda n, i: n + F.when(i == chosen, 1).otherwise(0))
-        return F.struct(done.alias("done"), F.concat(state["order"], F.array(chosen)).alias("order"))
-
-    start = F.struct(F.transform("sources", lambda _: F.lit(0)).alias("done"),
-                     F.expr("cast(array() as array<int>)").alias("order"))
-    slots = rows.withColumn("order", F.aggregate(
-        F.sequence(F.lit(0).cast("bigint"), F.col("cycle") - 1), start, fill, lambda s: s["order"]))
-    placed = slots.select("sources", "cycle", F.posexplode("order").alias("slot", "i")).select(
-        F.get("sources", F.col("i")).alias("entry"), "slot", "cycle")
-    turns = Window.partitionBy("entry").orderBy("slot")
-    return placed.select(F.col("entry.name").alias(source), F.col("entry.parts").alias("parts"),
-                         (F.row_number().over(turns) - 1).alias("turn"),
-                         F.col("slot").cast("bigint").alias("slot"), "cycle")
+            # A hair's breadth keeps exact shares, such as 3 / 0.1, from being rounded up.
+            release = F.floor(done / entry["weight"] * (1 + 1e-12))
+            deadline = F.ceil((done + 1) / entry["weight"] * (1 - 1e-12))
+            return F.when(done < entry["blocks"], F.struct(
+                (release > state["now"]).alias("early"), deadline.alias("deadline"), i.alias("i"), done.alias("block")))
+
+        def place(chosen: Column) -> Column:
+            entry = F.get("sources", chosen["i"])
+            last = chosen["block"] + 1 == entry["blocks"]
+            # Sources that have run out leave their slots to the others, whose time then passes faster.
+            return F.struct(
+                F.transform(state["done"], lambda n, i: F.when(i == chosen["i"], n + 1).otherwise(n)).alias("done"),
+                (state["now"] + 1 / state["rest"]).alias("now"),
+                F.when(last, F.greatest(state["rest"] - entry["weight"], F.lit(1e-12))).otherwise(state["rest"]).alias("rest"),
+                F.concat(state["placed"], F.array(F.struct(chosen["i"].alias("i"), chosen["block"].alias("block")))).alias("placed"))
+
+        # An array of one, so that the choice is made once and not for each use.
+        return F.transform(F.array(F.array_min(F.transform("sources", next_block))), place)[0]
+
+    def stretch(state: Column, number: Column) -> Column:
+        nothing = F.expr("cast(array() as array<struct<i: int, block: bigint>>)")
+        size = F.least(F.lit(STRETCH), F.col("slots") - number * STRETCH)
+        begin = F.struct(state["done"].alias("done"), state["now"].alias("now"), state["rest"].alias("rest"), nothing.alias("placed"))
+        filled = F.aggregate(F.sequence(F.lit(1).cast("bigint"), size), begin, fill)
+        return F.transform(F.array(filled), lambda s: F.struct(
+            s["done"].alias("done"), s["now"].alias("now"), s["rest"].alias("rest"),
+            F.concat(state["stretches"], F.array(s["placed"])).alias("stretches")))[0]
+
+    start = F.struct(F.transform("sources", lambda _: F.lit(0).cast("bigint")).alias("done"), F.lit(0.0).alias("now"),
+                     F.lit(1.0).alias("rest"), F.expr("cast(array() as array<array<struct<i: int, block: bigint>>>)").alias("stretches"))
+    numbers = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / STRETCH))
+    stretches = rows.select("sources", F.posexplode(
+        F.aggregate(numbers, start, stretch, lambda s: s["stretches"])).alias("number", "placed"))
+    return stretches.select("sources", "number", F.posexplode("placed").alias("at", "p")).select(
+        F.get("sources", F.col("p.i"))["name"].alias(source), F.col("p.block").alias("block"),
+        (F.col("number").cast("bigint") * STRETCH + F.col("at")).alias("slot"))
 
 
 def mix(df: DataFrame, weights: DataFrame | None = None, source: str = "source",
-        text: str = "text", key: str = "doc_id", block_chars: int = BLOCK_CHARS,
-        cycle: int = CYCLE) -> DataFrame:
+        text: str = "text", key: str = "doc_id", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Add ``block``, ``slot`` and ``place``: read by slot, then place, the rows are mixed.
 
     ``block`` numbers a source's blocks of about ``block_chars`` characters, its
     rows being taken in a random but fixed order; ``slot`` is where the schedule
     puts the block, and ``place`` the characters of the source before the row.  No
-    row is dropped: once a source has run out its slots stay empty and the
-    others go on in their own ratio.  Without ``weights`` the sources' own sizes
-    are tempered.  A null source is a source like any other; rows of a source
-    without a positive weight get null slots, which belong after all others.
+    row is dropped: once a source has run out the others go on in their own ratio.
+    Without ``weights`` (a row per source) the sources' own sizes are tempered.  A null source is a
+    source like any other; rows of a source without a positive weight get null
+    slots, which belong after all others.  Existing columns with these names are replaced.
     """
     if weights is None:
         weights = tempered_weights(df, source, text)
-    weights = stored(weights.where(F.col("weight") > 0), "mix_weights")
-    schedule = stored(cycle_schedule(weights, source, cycle), "mix_schedule").withColumnRenamed(
-        source, "_source")
+    df = df.drop("block", "slot", "place")
     chars = F.coalesce(F.length(text), F.lit(0)) + 1
-    blocks = with_running_total(df, [source], [key], chars, "place").withColumn(
+    # A row longer than a block takes up the blocks that it covers: their slots stay empty.
+    sizes = df.groupBy(F.col(source).alias("_sized")).agg(
+        (F.floor((F.sum(chars) - 1) / block_chars) + 1).alias("blocks"))
+    given = weights.where(F.col("weight") > 0).select(F.col(source).alias("_source"), "weight")
+    schedule = stored(block_schedule(given.join(sizes, F.col("_source").eqNullSafe(F.col("_sized"))), "_source"),
+                      "mix_schedule").select("_source", F.col("block").alias("_block"), "slot")
+    placed = with_running_total(df, [source], [key], chars, "place").withColumn(
         "block", F.floor(F.col("place") / block_chars))
-    parts = schedule.groupBy("_source").agg(F.first("parts").alias("parts")).withColumnRenamed(
-        "_source", "_part_source")
-    turned = blocks.join(parts, F.col(source).eqNullSafe(F.col("_part_source")), "left").withColumn(
-        "_turn", F.col("block") % F.col("parts"))
-    return turned.join(schedule.drop("parts"), F.col(source).eqNullSafe(F.col("_source"))
-                       & (F.col("_turn") == F.col("turn")), "left").select(
-        *df.columns, "block",
-        (F.floor(F.col("block") / F.col("parts")) * F.col("cycle") + F.col("slot")).alias("slot"), "place")
+    return placed.join(schedule, F.col(source).eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")),
+                       "left").select(*df.columns, "block", "slot", "place")
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
