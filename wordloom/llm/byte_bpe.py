@@ -30,8 +30,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-#: Chunks whose ids a worker remembers before it starts afresh (bounds its memory).
-REMEMBERED = 800_000
+#: Chunks whose ids a worker remembers before it starts afresh, and the characters in them.  Both
+#: bound its memory, to some 300 MB besides the text at hand; text without spaces has long chunks.
+REMEMBERED, REMEMBERED_CHARS = 800_000, 16_000_000
 
 # Runs of white space and words with at most one blank before them.  No pre-token
 # crosses a chunk's border, and far fewer characters need the slower pattern.
@@ -109,6 +110,7 @@ class ByteBpe:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._known: dict[str, bytes] = {}
+        self._known_chars = 0
         self._pieces = pa.array([_as_bytes(self._model.id_to_piece(i))
                                  for i in range(self._model.get_piece_size() - 1)], pa.binary())
 
@@ -116,8 +118,9 @@ class ByteBpe:
         """The text's ids, each as four little-endian bytes."""
         chunks = _CHUNKS(text)
         new = [chunk for chunk in dict.fromkeys(chunks) if chunk not in self._known]
-        if len(self._known) + len(new) > REMEMBERED:
+        if len(self._known) + len(new) > REMEMBERED or self._known_chars > REMEMBERED_CHARS:
             self._known.clear()
+            self._known_chars = 0
             new = list(dict.fromkeys(chunks))
         if new:
             self._learn(new)
@@ -125,6 +128,7 @@ class ByteBpe:
 
     def _learn(self, chunks: list[str]) -> None:
         """Remember the ids of chunks: those of their pre-tokens, each encoded by itself."""
+        self._known_chars += sum(map(len, chunks))
         # Letters after at most one blank are one pre-token; the pattern cuts all else.
         cut = {chunk: self._split(chunk) for chunk in chunks if not chunk[chunk[0] == " ":].isalpha()}
         words = dict.fromkeys(chunk for chunk in chunks if chunk not in cut)

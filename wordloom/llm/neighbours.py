@@ -27,7 +27,7 @@ SAMPLE = 20_000
 
 #: A query visits the nearest cells that together hold this part of all vectors.  Directions that
 #: are spread evenly, as here, need many cells; clustered ones reach the same recall with fewer.
-VISITED = 0.5
+VISITED = 0.6
 
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 1_000
 

@@ -34,6 +34,9 @@ PART_WORDS = 8
 #: A document is depleted when less than this part of its words is left without shared lines.
 MIN_LEFT = 0.2
 
+#: Columns that judging a table adds.
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "cleaned")
+
 SYMBOLS = r"[#*$%&|<>]"
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -142,8 +145,10 @@ def judge(df: DataFrame, text: str = "text", source: str = "source", min_words:
     words, or too many of them repeated.  ``cleaned`` is the text without lines
     shared across its source; ``kept`` is false if the row failed, or if too few
     of its words are left in ``cleaned``.  A null text has no words, so it fails,
-    and its cleaned text is null.  Rows with a null source are one source.
+    and its cleaned text is null.  Rows with a null source are one source.  Existing
+    columns with these names are replaced.
     """
+    df = df.drop(*MEASURES)
     shared = stored(shared_lines(df, text, source), "shared_by_document").select(
         F.col("doc").alias("_shared_doc"), F.col("keys").alias("_keys"), F.col("words").alias("_shared_words"))
     whole, words = F.col(text), F.col("_words")

@@ -96,9 +96,14 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int, fl
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     spans = [(kind, start, end, window_entropy(text[start:end])) for kind, start, end in found]
+    taken, passed, reach = sorted((start, end) for _, start, end in found), 0, 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if allowed.fullmatch(m[0]) or any(a < end and start < b for _, a, b in found):
+        # Candidates come in order, so each known span is passed once.
+        while passed < len(taken) and taken[passed][0] < end:
+            reach = max(reach, taken[passed][1])
+            passed += 1
+        if start < reach or allowed.fullmatch(m[0]):
             continue
         entropy = window_entropy(m[0])
         if looks_random(m[0], entropy) or any(

@@ -83,12 +83,14 @@ def shard_rows(df: DataFrame, key: str = "doc_id", shards: int = SHARDS,
     points = ring_points(spark, shards, virtual_nodes, bits)
     places = stored(spark.createDataFrame(
         list(place_cells(counts, points, shards, 2 ** bits)),
-        "cell bigint, first bigint, end bigint, shard int, slot bigint"), "shard_places")
-    order = Window.partitionBy("_cell").orderBy(F.xxhash64(key), *df.columns)
+        "_held bigint, _first bigint, _end bigint, shard int, slot bigint"), "shard_places")
+    # Maps have no order.
+    orderable = [F.col(f"`{name}`") for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    order = Window.partitionBy("_cell").orderBy(F.xxhash64(key), *orderable)
     numbered = rows.withColumn("_row", F.row_number().over(order) - 1)
-    return numbered.join(places, (F.col("_cell") == F.col("cell")) & (F.col("_row") >= F.col("first"))
-                         & (F.col("_row") < F.col("end"))).select(
-        *df.columns, "shard", (F.col("slot") + F.col("_row") - F.col("first")).alias("slot"))
+    return numbered.join(places, (F.col("_cell") == F.col("_held")) & (F.col("_row") >= F.col("_first"))
+                         & (F.col("_row") < F.col("_end"))).select(
+        *df.columns, "shard", (F.col("slot") + F.col("_row") - F.col("_first")).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
