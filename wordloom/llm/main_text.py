@@ -5,8 +5,8 @@ of a host's pages gives a wrapper: a regular expression without alternatives, in
 which mismatches have become optional or repeated groups and text has become slots.
 The wrapper shows where a template keeps its article.  Outside an article or main
 element, text that stands unchanged on pages of different content belongs to the
-template.  A host can have several templates, told apart by the elements that frame
-their pages.  An article or main element needs no wrapper.
+template.  A host can have several templates: one for its pages with such an element,
+and others told apart by the elements that frame their pages.
 
 Only different streams are aligned, and few templates make few of those; a host's
 pages are never gathered in one task.
@@ -29,7 +29,7 @@ from wordloom.sources.tables import read_table
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
+    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?][^>]*>|(?P<text>[^<]+|<)", re.IGNORECASE | re.DOTALL)
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
@@ -50,6 +50,18 @@ BESIDE_WORDS = frozenset(
     "share sharing sidebar social sponsor sponsored subscribe widget".split())
 ARTICLE = frozenset(("article", "main"))
 
+#: Of these words, the ones that mark such text inside an article too, as part of any name.  The
+#: others must be a whole name there: an article can have an article-header or a section related-work.
+BESIDE_IN_ARTICLE = frozenset(
+    "ad ads advert adverts advertisement comment comments cookie cookies newsletter promo replies share sharing social "
+    "sponsor sponsored subscribe".split())
+
+#: The most slots in a repeated group, and what joins them in a wrapper.
+GROUP_SLOTS, JOINT = 6, " "
+
+#: The frame of pages that have an article or main element.
+MARKED = "article"
+
 #: Text on this part of a template's different pages, and on this many at least, belongs to it.
 FIXED_SHARE, FIXED_PAGES = 0.9, 10
 
@@ -57,7 +69,7 @@ FIXED_SHARE, FIXED_PAGES = 0.9, 10
 def read_page(html: str) -> list[tuple[str, str]]:
     """``(path, text)`` of every text block in page order.
 
-    A path lists the open block elements, each with the words of its class, id and
+    A path lists the open block elements, each with the names in its class, id and
     role.  Markup inside a block is ignored; a line break counts as white space.
     """
     stack: list[tuple[str, str]] = []
@@ -87,24 +99,48 @@ def read_page(html: str) -> list[tuple[str, str]]:
         if names and (names[-1] == "p" or names[-1] in _SELF_ENDING.get(name, ())):
             stack.pop()
         words = " ".join("".join(found) for found in _NAMED.findall(token["rest"])).lower()
-        stack.append((name, ".".join([name, *re.findall(r"[a-z0-9]+", words)])))
+        stack.append((name, ".".join([name, *re.findall(r"[a-z0-9_-]+", words)])))
     end_block()
     return blocks
 
 
 def fold(slots: list[str]) -> list[str]:
-    """Slots with runs of the same one written once, as a repeated group."""
+    """Slots with repeats of the same one, or of the same few in turn, written once as a repeated group."""
     folded: list[str] = []
-    for slot in slots:
-        if folded and folded[-1].rstrip("+") == slot:
-            folded[-1] = slot + "+"
+    at = 0
+    while at < len(slots):
+        for size in range(1, GROUP_SLOTS + 1):
+            group, end = slots[at:at + size], at + size
+            while slots[end:end + size] == group:
+                end += size
+            if end > at + size:
+                folded.append(JOINT.join(group) + "+")
+                break
         else:
-            folded.append(slot)
+            folded.append(slots[at])
+            end = at + 1
+        at = end
     return folded
 
 
+def _with_groups(wrapper: list[str], groups: set[str]) -> list[str]:
+    """The wrapper with single passes of ``groups``, which repeat on the other side, taken as groups too."""
+    merged: list[str] = []
+    for slot in wrapper:
+        merged.append(slot)
+        for group in groups:
+            size = group.count(JOINT) + 1
+            if [each.rstrip("?") for each in merged[-size:]] == group.split(JOINT):
+                optional = all(each.endswith("?") for each in merged[-size:])
+                merged[-size:] = [group + "?" * optional]
+                break
+    return merged
+
+
 def align(wrapper: list[str], page: list[str]) -> list[str]:
     """The wrapper that fits both: slots missing on one side are optional, repeats stay repeats."""
+    groups = [{slot.rstrip("+?") for slot in side if JOINT in slot} for side in (page, wrapper)]
+    wrapper, page = (_with_groups(side, known) if known else side for side, known in zip((wrapper, page), groups))
     plain = [[slot.rstrip("+?") for slot in side] for side in (wrapper, page)]
     merged = []
     for kind, a, b, c, d in SequenceMatcher(None, *plain, autojunk=False).get_opcodes():
@@ -117,19 +153,31 @@ def align(wrapper: list[str], page: list[str]) -> list[str]:
     return merged
 
 
+def _words(names: list[str]) -> set[str]:
+    """The words in names such as ``site-header``."""
+    return {word for name in names for word in re.split("[_-]", name)}
+
+
 def _beside(path: list[str], in_article: bool) -> bool:
     heading = path[-1].split(".")[0] in ("h1", "h2", "h3", "h4", "h5", "h6")
+    inside = False
     for element in path:
-        name, *words = element.split(".")
+        name, *names = element.split(".")
         if name == "header" and in_article and heading:
             continue
-        if name in BESIDE_TAGS or (name not in ("html", "body") and BESIDE_WORDS.intersection(words)):
+        if name in BESIDE_TAGS:
             return True
+        if inside:
+            if BESIDE_WORDS.intersection(names) or BESIDE_IN_ARTICLE & _words(names):
+                return True
+        elif name not in ("html", "body") and BESIDE_WORDS & _words(names):
+            return True
+        inside = inside or name in ARTICLE
     return False
 
 
 def _is_marked(path: list[str]) -> bool:
-    return any(element.split(".")[0] in ARTICLE or "main" in element.split(".")[1:] for element in path)
+    return any(element.split(".")[0] in ARTICLE or "main" in _words(element.split(".")[1:]) for element in path)
 
 
 def article_slots(wrapper: list[str]) -> list[str]:
@@ -139,9 +187,9 @@ def article_slots(wrapper: list[str]) -> list[str]:
     the article in the element with the most repeated slots, such as paragraphs.
     """
     slots: dict[str, bool] = {}
-    for slot in wrapper:
-        plain = slot.rstrip("+?")
-        slots[plain] = slots.get(plain, False) or "+" in slot[-2:]
+    for group in wrapper:
+        for slot in group.rstrip("+?").split(JOINT):
+            slots[slot] = slots.get(slot, False) or "+" in group[-2:]
     paths = {slot: slot.split("/") for slot in slots}
     marked = [slot for slot, path in paths.items() if _is_marked(path) and not _beside(path, True)]
     if marked:
@@ -157,14 +205,14 @@ def article_slots(wrapper: list[str]) -> list[str]:
     return [slot for slot in free if slot == best or slot.startswith(best + "/")]
 
 
-def page_frame(page: list[str]) -> str | None:
+def page_frame(page: list[str]) -> str:
     """The outermost elements around a page's text, which its template's pages share.
 
-    None for a page whose article has an element of its own.
+    All pages whose article has an element of its own have one frame.
     """
-    paths = [slot.rstrip("+?").split("/") for slot in page]
+    paths = [slot.split("/") for group in page for slot in group.rstrip("+?").split(JOINT)]
     if any(_is_marked(path) and not _beside(path, True) for path in paths):
-        return None
+        return MARKED
     inner = ([element for element in path if element.split(".")[0] not in ("html", "body")]
              for path in paths if not _beside(path, False))
     return " ".join(sorted({path[0] for path in inner if path}))
@@ -196,8 +244,8 @@ def extract_main_text(df: DataFrame, url: str = "url", html: str = "html",
             blocks = read_page(page or "")
             wrapper = fold([path for path, _ in blocks])
             own, frame = set(article_slots(wrapper)), page_frame(wrapper)
-            if frame is None:  # nothing else of the page can be needed
-                blocks, wrapper = [block for block in blocks if block[0] in own], []
+            if frame == MARKED:  # the wrapper can't choose anything else of the page
+                blocks = [block for block in blocks if block[0] in own]
             rows.append({"blocks": [{"path": path, "text": text, "own": path in own} for path, text in blocks],
                          "wrapper": wrapper, "frame": frame})
         return pa.array(rows, pa.struct({
@@ -210,7 +258,7 @@ def extract_main_text(df: DataFrame, url: str = "url", html: str = "html",
                    "pages").withColumn("_template", F.concat("_host", F.lit(" "), "_page.frame"))
 
     # Wrappers are merged in two steps, so a template with many different pages spreads over tasks.
-    streams = pages.where(F.col("_template").isNotNull()).select(
+    streams = pages.select(
         F.col("_template").alias("template"), F.col("_page.wrapper").alias("wrapper")).distinct()
     partial = streams.groupBy("template", F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part")).applyInPandas(
         lambda group: _merge_wrappers(group), "template string, wrapper array<string>")
@@ -227,7 +275,7 @@ def extract_main_text(df: DataFrame, url: str = "url", html: str = "html",
         F.filter("_page.blocks", lambda b: b["own"])))
 
     # Copies of a page are one content, so that they do not make its article look fixed.
-    contents = held.where(F.col("_template").isNotNull()).select("_template", F.transform(
+    contents = held.where(F.col("_page.frame") != MARKED).select("_template", F.transform(
         "_held", lambda b: F.xxhash64(b["path"], b["text"])).alias("keys")).select(
         "_template", F.xxhash64("keys").alias("content"), F.explode(F.array_distinct("keys")).alias("key")).distinct()
     sizes = contents.select("_template", "content").distinct().groupBy("_template").agg(F.count("*").alias("contents"))
