@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("corpus_lines", "corpus_files", "count_records", "skip_patterns", "model_cells",
+TABLES = ("corpus_lines", "corpus_files", "count_records", "checked_records", "skip_patterns", "model_cells",
           "lookup_requests", "documents", "pages", "conversations", "benchmark")
 
 

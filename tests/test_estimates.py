@@ -166,7 +166,15 @@ def test_validation_rejects_exactly_the_invalid_records(spark, sf001):
 
 def test_strict_reader_fails_on_malformed_records(spark, sf001):
     with pytest.raises(Exception, match="malformed count record"):
-        record_jobs.load_counts_strict_job(spark, sf001)
+        record_jobs.load_counts_strict_job(spark, sf001, "count_records")
+
+
+def test_strict_reader_types_every_well_formed_record(spark, tmp_path):
+    # Made-up records for the test.
+    rows = [(1, "a b\t+3"), (2, "\t-4"), (3, ' "null\\ \t5\tmore\t'), (4, "a b\t+3")]
+    spark.createDataFrame(rows, "record_id bigint, record string").write.parquet(str(tmp_path / "checked_records.parquet"))
+    got = record_jobs.load_counts_strict_job(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == [("", -4), (' "null\\ ', 5), ("a b", 3), ("a b", 3)]
 
 
 def test_sampled_counts_scale_a_sample(spark, sf001, exact):

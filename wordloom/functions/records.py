@@ -12,8 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly one TAB and an optional minus sign and digits after it; the phrase is
-# not checked.  This is what the typed reader of the model build requires.  \z, not
-# $, so a trailing line terminator does not pass.
+# not checked.  \z, not $, so a trailing line terminator does not pass.
 WELL_FORMED_COUNT = r"^[^\t]*\t-?[0-9]+\z"
 
 # The lenient count field: an optional sign and digits only.
