@@ -31,8 +31,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 #: Chunks whose ids a worker remembers before it starts afresh, and the characters in them.  Both
-#: bound its memory, to some 300 MB besides the text at hand; text without spaces has long chunks.
-REMEMBERED, REMEMBERED_CHARS = 800_000, 16_000_000
+#: bound its memory, to some 150 MB besides the text at hand; text without spaces has long chunks.
+REMEMBERED, REMEMBERED_CHARS = 400_000, 8_000_000
 
 # Runs of white space and words with at most one blank before them.  No pre-token
 # crosses a chunk's border, and far fewer characters need the slower pattern.
