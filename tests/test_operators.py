@@ -265,3 +265,15 @@ def test_new_lines_skip_counted_ids_with_and_without_broadcast(spark, broadcast_
     counts, ids = count_new_lines(rows, counted)
     assert sorted(r["line_id"] for r in ids.collect()) == list(range(1, 40, 2))
     assert as_dict(counts, "phrase")["text"] == 20
+
+
+def test_phrases_counted_by_group_are_summarised_without_another_shuffle(spark):
+    lines = spark.createDataFrame([(1, "a b c d"), (1, "a b c"), (2, "x a b c"), (2, "a b")], "file int, line string")
+    counts = ngram_counts(lines, by=("file",), min_n=2)
+    assert {(r["file"], r["phrase"]): r["count"] for r in counts.collect()} == {
+        (1, "a b"): 2, (1, "b c"): 2, (1, "c d"): 1, (1, "a b c"): 2, (1, "b c d"): 1, (1, "a b c d"): 1,
+        (2, "x a"): 1, (2, "a b"): 2, (2, "b c"): 1, (2, "x a b"): 1, (2, "a b c"): 1, (2, "x a b c"): 1}
+    files = ngram_counts(lines, by=("file",), min_n=3, summary=(F.count(F.lit(1)).alias("files"),))
+    assert files._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r["phrase"]: r["files"] for r in files.collect()} == {
+        "a b c": 2, "b c d": 1, "a b c d": 1, "x a b": 1, "x a b c": 1}
