@@ -172,7 +172,7 @@ def top_phrases_per_source(spark: SparkSession, data_dir: str, k: int = 10) -> D
     files = read_table(spark, data_dir, "corpus_files").select(
         "file_id", source_name("source").alias("source"))
     lines = corpus_lines(spark, data_dir, keep=("file_id",)).join(files, "file_id", "left")
-    counts = count_phrases(phrase_occurrences(lines, keep=("source",)), by=("source",))
+    counts = ngram_counts(lines, by=("source",))
     return top_k_per_group(counts, ["source"], k)
 
 
