@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import clean_line, raw_tokens, words
 from wordloom.functions.time import utc_instant
-from wordloom.operators.ngrams import (
-    count_phrases, ngram_counts, phrase_length, phrase_occurrences, positioned_phrases,
-)
+from wordloom.operators.ngrams import ngram_counts, phrase_length, phrase_occurrences, positioned_phrases
 from wordloom.operators.topk import top_k_per_group
 from wordloom.operators.words import input_words as count_input_words
 from wordloom.operators.words import remove_patterns, word_count, word_count_filtered
@@ -214,6 +212,12 @@ def ngram_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("count") == 1).cast("bigint").alias("singletons"))
 
 
+def _phrases_in(line: str) -> Column:
+    """How many phrase occurrences a line has, from its number of words."""
+    size = F.size(words(clean_line(line)))
+    return sum(F.greatest(F.lit(0), size - (n - 1)) for n in range(1, 6))
+
+
 def file_phrase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus file: lines, null lines, tokens, phrases, distinct phrases and share.
 
@@ -227,11 +231,10 @@ def file_phrase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("text").isNull()).cast("bigint").alias("null_lines"))
     lines = corpus_lines_of(rows, keep=("file_id",))
     size = F.size(words(clean_line("line")))
-    phrases = sum(F.greatest(F.lit(0), size - (n - 1)) for n in range(1, 6))
     volume = lines.groupBy("file_id").agg(
         F.sum(size).cast("bigint").alias("tokens"),
-        F.sum(phrases).cast("bigint").alias("phrases"))
-    distinct = (count_phrases(phrase_occurrences(lines, keep=("file_id",)), by=("file_id",))
+        F.sum(_phrases_in("line")).cast("bigint").alias("phrases"))
+    distinct = (ngram_counts(lines, by=("file_id",))
                 .groupBy("file_id").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_phrases")))
     files = read_table(spark, data_dir, "corpus_files").select("file_id", "path")
     profile = (line_stats.join(volume, "file_id", "left").join(distinct, "file_id", "left")
