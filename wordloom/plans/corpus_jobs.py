@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import clean_line, raw_tokens, words
 from wordloom.functions.time import utc_instant
-from wordloom.operators.ngrams import ngram_counts, phrase_length, phrase_occurrences, positioned_phrases
+from wordloom.operators.ngrams import ngram_counts, phrase_length, positioned_phrases
 from wordloom.operators.topk import top_k_per_group
 from wordloom.operators.words import input_words as count_input_words
 from wordloom.operators.words import remove_patterns, word_count, word_count_filtered
@@ -291,11 +291,11 @@ def phrase_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     fast the phrase table (and a stream's counting state) grows as lines keep
     arriving.  Each line_id counts once.
     """
-    lines = corpus_lines(spark, data_dir, keep=("loaded_at",))
-    occ = phrase_occurrences(lines, keep=("loaded_at",)).withColumn(
-        "month", F.trunc(F.to_date("loaded_at"), "month"))
-    per_month = occ.groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
-    first = occ.groupBy("phrase").agg(F.min("month").alias("month")) \
+    lines = corpus_lines(spark, data_dir, keep=("loaded_at",)).select(
+        F.trunc(F.to_date("loaded_at"), "month").alias("month"), "line")
+    per_month = lines.groupBy("month").agg(F.sum(_phrases_in("line")).cast("bigint").alias("occurrences")) \
+        .where(F.col("occurrences") > 0)
+    first = ngram_counts(lines, by=("month",), summary=(F.min("month").alias("month"),)) \
         .groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("new_phrases"))
     # One row per month: ordering them in one task is cheap.
     to_date = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
