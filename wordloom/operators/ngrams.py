@@ -24,6 +24,11 @@ def normalize_lines(lines: DataFrame, line_col: str = "line", lower_first: bool
     return lines.withColumn(line_col, clean_line(line_col, lower_first))
 
 
+def _check_lengths(min_n: int, max_n: int) -> None:
+    if not 1 <= min_n <= max_n <= MAX_PHRASE_WORDS:
+        raise ValueError(f"need 1 <= min_n <= max_n <= {MAX_PHRASE_WORDS}")
+
+
 def phrase_occurrences(lines: DataFrame, line_col: str = "line", max_n: int = MAX_PHRASE_WORDS,
                        lower_first: bool = False, keep_empty: bool = False,
                        keep: tuple[str, ...] = (), min_n: int = 1) -> DataFrame:
@@ -33,8 +38,7 @@ def phrase_occurrences(lines: DataFrame, line_col: str = "line", max_n: int = MA
     that only need continuations (two or more words) pass ``min_n=2`` and skip
     generating the single words, a fifth of all occurrences.
     """
-    if not 1 <= min_n <= max_n <= MAX_PHRASE_WORDS:
-        raise ValueError(f"need 1 <= min_n <= max_n <= {MAX_PHRASE_WORDS}")
+    _check_lengths(min_n, max_n)
     piece = F.col("_piece")
     phrases = F.concat(*[slice_ngrams(piece, n) for n in range(min_n, max_n + 1)])
     if keep_empty:
@@ -75,6 +79,7 @@ def ngram_counts(lines: DataFrame, line_col: str = "line", max_n: int = MAX_PHRA
     With ``summary``, aggregates over a phrase's rows, the result has one row per ``phrase`` with these.
     Long phrases are summarised in the task that counted them, without another shuffle.
     """
+    _check_lengths(min_n, max_n)
     if max_n < LONG_PHRASE:
         return count_phrases(phrase_occurrences(lines, line_col, max_n, lower_first, keep_empty, by, min_n), by, summary)
     long = _long_phrase_counts(lines, line_col, max(min_n, LONG_PHRASE), max_n, lower_first, by, summary)
