@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordloom.functions.records import is_valid_record, rejection_reason
+from wordloom.operators import ngrams
 from wordloom.operators.sketches import frequent_phrases
 from wordloom.operators.words import remove_patterns
 from wordloom.plans.corpus_jobs import total_lines_job
@@ -75,3 +76,13 @@ def test_null_text_has_no_physical_lines_without_ansi_mode(spark, tmp_path):
         assert tuple(total_lines_job(spark, str(tmp_path)).first()) == (2, 2)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", ansi)
+
+
+def test_more_text_is_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "TASK_CHARS", 1_000)
+    lines = spark.range(1_000).select(F.concat_ws(" ", F.lit("a b c"), F.translate(F.col("id").cast("string"), "0123456789", "defghijklm")).alias("line"))
+    chars = sum(len(row.line) for row in lines.collect())
+    counts = ngrams.ngram_counts(lines, min_n=3)
+    assert counts.rdd.getNumPartitions() == -(-chars // 1_000) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert counts.where("phrase = 'a b c'").first()["count"] == 1_000
+    assert counts.count() == 1 + 2 * 1_000

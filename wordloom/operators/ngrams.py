@@ -4,6 +4,7 @@ A phrase is a run of 1 to 5 consecutive words of one line; phrases never span
 lines.  Regular expressions cut them out, in very long lines piece by piece.  Counts of one- and two-word
 phrases are summed before they are shuffled.  Longer phrases seldom repeat within a task, so
 each word is shuffled once, with the words after it, and expanded where it is counted.
+The text is dealt out to as many tasks as its size asks for, so that the phrases of each fit in memory.
 """
 
 from __future__ import annotations
@@ -18,6 +19,11 @@ from wordloom.functions.text import (
 #: Phrases of at least so many words are mostly distinct, and no few of them make up much of a text.
 LONG_PHRASE = 3
 
+#: Characters of text whose phrases one task counts in some hundred MB of memory.
+TASK_CHARS = 6_000_000
+#: A text is not dealt out in smaller parts than this, however many tasks could run at once.
+LEAST_CHARS = 250_000
+
 
 def normalize_lines(lines: DataFrame, line_col: str = "line", lower_first: bool = False) -> DataFrame:
     """Replace ``line_col`` by its cleaned form: lower-case ASCII words, single spaces."""
@@ -39,13 +45,21 @@ def phrase_occurrences(lines: DataFrame, line_col: str = "line", max_n: int = MA
     generating the single words, a fifth of all occurrences.
     """
     _check_lengths(min_n, max_n)
+    return _phrases_of_pieces(_line_pieces(lines, line_col, lower_first, keep), min_n, max_n, keep_empty, keep)
+
+
+def _line_pieces(lines: DataFrame, line_col: str, lower_first: bool, keep: tuple[str, ...]) -> DataFrame:
+    """The cleaned lines as ``*keep, _piece``: most are one piece, very long ones are several."""
+    return (lines.select(*keep, clean_line(line_col, lower_first).alias("_clean"))
+            .select(*keep, F.explode(word_slices("_clean")).alias("_piece")))
+
+
+def _phrases_of_pieces(pieces: DataFrame, min_n: int, max_n: int, keep_empty: bool, keep: tuple[str, ...]) -> DataFrame:
     piece = F.col("_piece")
     phrases = F.concat(*[slice_ngrams(piece, n) for n in range(min_n, max_n + 1)])
     if keep_empty:
         phrases = F.when(piece["head"] == "", F.array(F.lit(""))).otherwise(phrases)
-    return (lines.select(*keep, clean_line(line_col, lower_first).alias("_clean"))
-            .select(*keep, F.explode(word_slices("_clean")).alias("_piece"))
-            .select(*keep, F.explode(phrases).alias("phrase")))
+    return pieces.select(*keep, F.explode(phrases).alias("phrase"))
 
 
 def positioned_phrases(lines: DataFrame, line_col: str = "line", max_n: int = MAX_PHRASE_WORDS,
@@ -80,18 +94,28 @@ def ngram_counts(lines: DataFrame, line_col: str = "line", max_n: int = MAX_PHRA
     Long phrases are summarised in the task that counted them, without another shuffle.
     """
     _check_lengths(min_n, max_n)
-    if max_n < LONG_PHRASE:
-        return count_phrases(phrase_occurrences(lines, line_col, max_n, lower_first, keep_empty, by, min_n), by, summary)
-    long = _long_phrase_counts(lines, line_col, max(min_n, LONG_PHRASE), max_n, lower_first, by, summary)
-    if min_n >= LONG_PHRASE and not keep_empty:
-        return long
-    short = phrase_occurrences(lines, line_col, LONG_PHRASE - 1, lower_first, keep_empty, by, min(min_n, LONG_PHRASE - 1))
-    if min_n >= LONG_PHRASE:
-        short = short.where(F.col("phrase") == "")
-    return count_phrases(short, by, summary).unionByName(long)
-
-
-def _long_phrase_counts(lines: DataFrame, line_col: str, min_n: int, max_n: int, lower_first: bool,
+    tasks = _counting_tasks(lines, line_col)
+    pieces = _line_pieces(lines, line_col, lower_first, by)
+    if tasks > 1:
+        # Short and long phrases both start from this shuffle, so the lines are read and cleaned once.
+        pieces = pieces.repartition(tasks)
+    parts = []
+    if min_n < LONG_PHRASE or keep_empty:
+        short = _phrases_of_pieces(pieces, min(min_n, LONG_PHRASE - 1), min(max_n, LONG_PHRASE - 1), keep_empty, by)
+        parts.append(count_phrases(short if min_n < LONG_PHRASE else short.where(F.col("phrase") == ""), by, summary))
+    if max_n >= LONG_PHRASE:
+        parts.append(_long_phrase_counts(pieces, max(min_n, LONG_PHRASE), max_n, tasks, by, summary))
+    return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
+
+
+def _counting_tasks(lines: DataFrame, line_col: str) -> int:
+    """How many tasks the phrases of these lines are counted in, by the length of the text."""
+    chars = lines.agg(F.sum(F.length(line_col))).first()[0] or 0
+    at_once = lines.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(at_once, chars // LEAST_CHARS), -(-chars // TASK_CHARS))
+
+
+def _long_phrase_counts(pieces: DataFrame, min_n: int, max_n: int, tasks: int,
                         by: tuple[str, ...] = (), summary: tuple[Column, ...] = ()) -> DataFrame:
     """``*by, phrase, count`` of the phrases of ``min_n`` to ``max_n`` words, ``LONG_PHRASE`` at least.
 
@@ -99,10 +123,8 @@ def _long_phrase_counts(lines: DataFrame, line_col: str, min_n: int, max_n: int,
     phrases that begin with these meet there, so they are counted without another shuffle.
     """
     first_words = F.hash(F.substring_index("_longest", " ", LONG_PHRASE))
-    longest = (lines.select(*by, clean_line(line_col, lower_first).alias("_clean"))
-               .select(*by, F.explode(word_slices("_clean")).alias("_piece"))
-               .select(*by, F.explode(slice_ngrams(F.col("_piece"), min_n, max_n)).alias("_longest"))
-               .repartition(first_words).select(*by, first_words.alias("_first"), "_longest"))
+    longest = (pieces.select(*by, F.explode(slice_ngrams(F.col("_piece"), min_n, max_n)).alias("_longest"))
+               .repartition(tasks, first_words).select(*by, first_words.alias("_first"), "_longest"))
     starts = F.array(*[F.substring_index("_longest", " ", n) for n in range(min_n, max_n + 1)])
     spaces = F.length("_longest") - F.length(F.replace("_longest", F.lit(" "), F.lit("")))
     counts = (longest.select(*by, "_first", F.explode(F.slice(starts, 1, spaces + 2 - min_n)).alias("phrase"))
