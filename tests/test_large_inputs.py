@@ -1,5 +1,7 @@
 """Inputs at the edges of what the operators must take: long phrases, many patterns, late lines."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,16 @@ def test_more_text_is_counted_in_more_tasks(spark, monkeypatch):
     assert counts.rdd.getNumPartitions() == -(-chars // 1_000) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert counts.where("phrase = 'a b c'").first()["count"] == 1_000
     assert counts.count() == 1 + 2 * 1_000
+
+
+@pytest.mark.parametrize("lengths", [(1, 5), (1, 2), (3, 5)])
+def test_counts_are_added_to_earlier_ones_without_another_shuffle(spark, lengths):
+    lines = spark.createDataFrame([("a b c d",), ("a b c",), ("",)], "line string")
+    earlier = {"a": 4, "a b c": -2, "A b c": 1, "x y z v w u": 7, "": 3}
+    counted = spark.createDataFrame(list(earlier.items()), "phrase string, count bigint")
+    expected = Counter(earlier)
+    for row in ngrams.ngram_counts(lines, min_n=lengths[0], max_n=lengths[1]).collect():
+        expected[row.phrase] += row["count"]
+    sums = ngrams.ngram_counts(lines, min_n=lengths[0], max_n=lengths[1], counted=counted)
+    assert sums._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 2
+    assert sorted(map(tuple, sums.collect())) == sorted(expected.items())
